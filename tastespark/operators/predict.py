@@ -41,8 +41,8 @@ def _neighbour_rows(sims: DataFrame, history: DataFrame, min_sim: float | None,
     return j.select(USER, ITEM, F.col("_j").alias("neighbor_id"), "sim", "rating")
 
 
-def _weighted_mean(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(USER, ITEM).agg(
+def _weighted_mean(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return rows.groupBy(*by, USER, ITEM).agg(
         F.sum(F.col("sim") * F.col("rating")).alias("_num"),
         F.sum("sim").alias("_den"),
     )
@@ -63,14 +63,17 @@ def predict_unrated(sims: DataFrame, history: DataFrame, min_sim: float = MIN_SI
 
 
 def predict_rated(sims: DataFrame, history: DataFrame, targets: DataFrame | None = None,
-                  min_sim: float = MIN_SIM, hot_rows: int = DEFAULT_HOT_ROWS_PAIRS) -> DataFrame:
+                  min_sim: float = MIN_SIM, hot_rows: int = DEFAULT_HOT_ROWS_PAIRS,
+                  by: tuple[str, ...] = ()) -> DataFrame:
     """Predict ``targets`` (default: every rating in ``history``) from the user's other ratings.
 
     The candidate neighbours of a target recipe are the user's rated recipes
     other than itself, so the plan pairs each target with the user's own rows
     (a salted join on the user) and looks each pair up in the undirected
     similarity table; it never expands a recipe's full neighbour list.
-    ``targets`` may be held-out ``(user_id, recipe_id)`` pairs.
+    ``targets`` may be held-out ``(user_id, recipe_id)`` pairs.  ``by`` names
+    extra key columns of ``sims`` (e.g. an LSH setting) that split the
+    predictions into independent versions, all computed in one pass.
     """
     left = (targets if targets is not None else history).select(USER, F.col(ITEM).alias("_t"))
     right = history.select(USER, F.col(ITEM).alias("_j"), "rating")
@@ -84,10 +87,10 @@ def predict_rated(sims: DataFrame, history: DataFrame, targets: DataFrame | None
         F.least("_t", "_j").alias("item_a"),
         F.greatest("_t", "_j").alias("item_b"),
     )
-    s = sims.select("item_a", "item_b", "sim").filter(F.col("sim") > min_sim)
+    s = sims.select(*by, "item_a", "item_b", "sim").filter(F.col("sim") > min_sim)
     rows = keyed.join(s, ["item_a", "item_b"])
-    return _weighted_mean(rows).select(
-        USER, ITEM, (F.col("_num") / F.col("_den")).alias("prediction")
+    return _weighted_mean(rows, by).select(
+        *by, USER, ITEM, (F.col("_num") / F.col("_den")).alias("prediction")
     )
 
 

@@ -215,13 +215,14 @@ def directed_cosine(
     """Cosine from each ``left`` vector to every ``right`` vector sharing a dimension.
 
     Both inputs are ``(by, key, value, norm)`` rows; the result is
-    ``(key, other_id, n_common, sim)`` for ``key != other_id``.  The join on the
-    shared dimension is salted, so a dimension common to very many vectors is
-    spread across tasks.
+    ``(key, other_id, n_common, sim)`` for ``key != other_id``.  ``right`` is
+    the large side: the join on the shared dimension splits its hot
+    dimensions (a recipe rated by very many users) across tasks and copies
+    the few matching ``left`` rows to each.
     """
     l_ = left.select(by, F.col(key).alias("_k"), F.col("value").alias("_vl"), F.col("norm").alias("_nl"))
     r_ = right.select(by, F.col(key).alias("_o"), F.col("value").alias("_vr"), F.col("norm").alias("_nr"))
-    j = salted_join(l_, r_, [by], spread_cols=["_o"], hot_rows=hot_rows).filter(F.col("_k") != F.col("_o"))
+    j = salted_join(r_, l_, [by], spread_cols=["_o"], hot_rows=hot_rows).filter(F.col("_k") != F.col("_o"))
     agg = j.groupBy("_k", "_o").agg(
         F.sum(F.col("_vl") * F.col("_vr")).alias("dot"),
         F.count(F.lit(1)).alias("n_common"),

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,9 +75,10 @@ def pruned_cosine(r: DataFrame, centred: bool, n_planes: int, n_bands: int, seed
     entries = vector_entries(r, centred)
     sig_entries = entries if signs_from_centred in (None, centred) else vector_entries(r, signs_from_centred)
     packed = _packed(sig_entries, n_planes, seed)
+    _, nb = lsh.band_layout(n_planes, n_bands)
     codes = packed.select(ITEM, lsh.band_codes(F.col("signs"), n_planes, n_bands).alias("codes"))
     pairs = co_rated_pairs(entries.join(codes, ITEM), cols=("value", "norm", "codes"))
-    kept = pairs.filter(lsh.band_match(F.col("codes_a"), F.col("codes_b")))
+    kept = pairs.filter(lsh.band_match(F.col("codes_a"), F.col("codes_b"), nb))
     return pair_cosine(kept, eps).select("item_a", "item_b", "sim")
 
 
@@ -99,45 +102,56 @@ def signature_similarity(spark: SparkSession, data_dir: str, n_planes: int = 20,
     )
 
 
-def _corated_with_signs(r: DataFrame, max_planes: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Raw cosine of every co-rated pair with both recipes' signatures attached."""
+def _corated_with_signs(r: DataFrame, max_planes: int, seed: int,
+                        settings: Sequence[tuple[int, int]]) -> tuple[DataFrame, DataFrame]:
+    """Raw cosine of every co-rated pair with both recipes' signatures and band keys.
+
+    The pair table is aggregated first; each recipe's signature and its band
+    keys under every setting are computed once per recipe and attached
+    afterwards by two lookups on the recipe.
+    """
     entries = _raw_entries(r)
     packed = _packed(entries, max_planes, seed)
-    pairs = co_rated_pairs(entries.join(packed, ITEM), cols=("value", "norm", "signs"))
-    agg = pairs.groupBy("item_a", "item_b").agg(
-        F.sum(F.col("value_a") * F.col("value_b")).alias("dot"),
-        F.max("norm_a").alias("_na"),
-        F.max("norm_b").alias("_nb"),
-        F.max("signs_a").alias("signs_a"),
-        F.max("signs_b").alias("signs_b"),
+    coded = packed.select(
+        ITEM, "signs", *[lsh.band_codes(F.col("signs"), p, b).alias(f"c{k}") for k, (p, b) in enumerate(settings)]
     )
-    prod = F.col("_na") * F.col("_nb")
-    return agg.select(
-        "item_a", "item_b", "signs_a", "signs_b",
-        F.when(prod == 0, F.lit(0.0)).otherwise(F.col("dot") / prod).alias("sim"),
-    ), packed
-
-
-def _settings_rows(pairs: DataFrame, settings: Sequence[tuple[int, int]]) -> DataFrame:
-    """One row per (co-rated pair, setting) with the band-match flag of that setting."""
-    return pairs.select(
-        "*",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(p).alias("n_planes"),
-                        F.lit(b).alias("n_bands"),
-                        lsh.band_match(
-                            lsh.band_codes(F.col("signs_a"), p, b), lsh.band_codes(F.col("signs_b"), p, b)
-                        ).alias("matched"),
-                        lsh.signature_cosine(F.col("signs_a"), F.col("signs_b"), p).alias("sig_sim"),
-                    )
-                    for p, b in settings
-                ]
-            )
-        ).alias("_s"),
-    ).select("*", "_s.*").drop("_s")
+    cos = pair_cosine(co_rated_pairs(entries)).select("item_a", "item_b", "sim")
+    cols = ["signs"] + [f"c{k}" for k in range(len(settings))]
+    a = coded.select(F.col(ITEM).alias("item_a"), *[F.col(c).alias(f"{c}_a") for c in cols])
+    b = coded.select(F.col(ITEM).alias("item_b"), *[F.col(c).alias(f"{c}_b") for c in cols])
+    return cos.join(a, "item_a").join(b, "item_b"), packed
+
+
+def _matched(k: int, n_planes: int, n_bands: int):
+    _, nb = lsh.band_layout(n_planes, n_bands)
+    return lsh.band_match(F.col(f"c{k}_a"), F.col(f"c{k}_b"), nb)
+
+
+def _setting_sums(pairs: DataFrame, settings: Sequence[tuple[int, int]], with_errors: bool) -> DataFrame:
+    """Per setting: matched co-rated pairs (and signature-vs-exact error sums).
+
+    One aggregation with a column per setting, unpivoted afterwards, so each
+    pair row is read once whatever the number of settings.
+    """
+    aggs = []
+    for k, (p, b) in enumerate(settings):
+        m = _matched(k, p, b)
+        aggs.append(F.sum(m.cast("bigint")).alias(f"n{k}"))
+        if with_errors:
+            e = lsh.signature_cosine(F.col("signs_a"), F.col("signs_b"), p) - F.col("sim")
+            aggs.append(F.sum(F.when(m, e * e)).alias(f"se{k}"))
+            aggs.append(F.sum(F.when(m, F.abs(e))).alias(f"ae{k}"))
+    wide = pairs.agg(*aggs)
+    per = [
+        F.struct(
+            F.lit(p).alias("n_planes"),
+            F.lit(b).alias("n_bands"),
+            F.coalesce(F.col(f"n{k}"), F.lit(0)).alias("n_matched"),
+            *([F.col(f"se{k}").alias("se"), F.col(f"ae{k}").alias("ae")] if with_errors else []),
+        )
+        for k, (p, b) in enumerate(settings)
+    ]
+    return wide.select(F.explode(F.array(*per)).alias("_s")).select("_s.*")
 
 
 def lsh_parameter_sweep(spark: SparkSession, data_dir: str, plane_counts: Sequence[int] = PLANE_COUNTS,
@@ -145,13 +159,9 @@ def lsh_parameter_sweep(spark: SparkSession, data_dir: str, plane_counts: Sequen
     """Candidate, band-match and co-rated candidate counts for every (planes, bands)."""
     settings = [(p, b) for p in plane_counts for b in band_counts if b <= p]
     r = ratings(spark, data_dir)
-    corated, packed = _corated_with_signs(r, max(plane_counts), seed)
+    corated, packed = _corated_with_signs(r, max(plane_counts), seed, settings)
     counts = lsh.candidate_counts(packed, settings)
-    matched = (
-        _settings_rows(corated, settings)
-        .groupBy("n_planes", "n_bands")
-        .agg(F.sum(F.col("matched").cast("bigint")).alias("n_corated"))
-    )
+    matched = _setting_sums(corated, settings, with_errors=False).withColumnRenamed("n_matched", "n_corated")
     return counts.join(matched, ["n_planes", "n_bands"], "left").select(
         F.col("n_planes").cast("int"),
         F.col("n_bands").cast("int"),
@@ -168,18 +178,15 @@ def signature_error_curve(spark: SparkSession, data_dir: str, plane_counts: Sequ
     for p, b in settings:
         lsh.band_layout(p, b)
     r = ratings(spark, data_dir)
-    corated, packed = _corated_with_signs(r, max(plane_counts), seed)
+    corated, packed = _corated_with_signs(r, max(plane_counts), seed, settings)
     counts = lsh.candidate_counts(packed, settings)
-    diff = F.col("sig_sim") - F.col("sim")
-    errs = (
-        _settings_rows(corated, settings)
-        .filter("matched")
-        .groupBy("n_planes")
-        .agg(
-            F.count(F.lit(1)).alias("n_pairs"),
-            F.sqrt(F.avg(diff * diff)).alias("rmse"),
-            F.avg(F.abs(diff)).alias("mae"),
-        )
+    sums = _setting_sums(corated, settings, with_errors=True)
+    n = F.col("n_matched")
+    errs = sums.select(
+        "n_planes",
+        n.alias("n_pairs"),
+        F.when(n > 0, F.sqrt(F.col("se") / n)).alias("rmse"),
+        F.when(n > 0, F.col("ae") / n).alias("mae"),
     )
     return counts.join(errs, "n_planes", "left").select(
         F.col("n_planes").cast("int"),
@@ -201,8 +208,11 @@ def lsh_error_by_planes(spark: SparkSession, data_dir: str, plane_counts: Sequen
     for p, b in settings:
         lsh.band_layout(p, b)
     r = ratings(spark, data_dir)
-    corated, _ = _corated_with_signs(r, max(plane_counts), seed)
-    sims = _settings_rows(corated, settings).filter("matched").select("n_planes", "item_a", "item_b", "sim")
+    corated, _ = _corated_with_signs(r, max(plane_counts), seed, settings)
+    planes = F.array(*[F.when(_matched(k, p, b), F.lit(p)) for k, (p, b) in enumerate(settings)])
+    sims = corated.select("item_a", "item_b", "sim", F.explode(planes).alias("n_planes")).filter(
+        F.col("n_planes").isNotNull()
+    )
     hist = rt.user_history(r, users)
     preds = pr.predict_rated(sims, hist, by=("n_planes",))
     diff = F.col("prediction") - F.col("rating")
@@ -266,35 +276,41 @@ def lsh_recommend_top_five(spark: SparkSession, data_dir: str, users: DataFrame
 def projection_sketches(entries: DataFrame, dims: int, seed: int) -> DataFrame:
     """``(recipe_id, sketch array<double>)``: sums of +-1-weighted values per dimension.
 
-    Weights come 64 at a time from the bits of one seeded 64-bit hash of
-    (seed, block, user), so a rating row costs ``dims / 64`` hashes; the
-    per-(recipe, dimension) sums are partial-aggregated before the shuffle and
-    each recipe collects exactly ``dims`` values.
+    The weight of dimension ``d`` on user ``u`` is the low bit of a seeded
+    64-bit hash of (seed, d, u).  Per-(recipe, dimension) sums are
+    partial-aggregated before the shuffle, and each recipe then collects
+    exactly ``dims`` values.
     """
-    blocks = -(-dims // 64)
-    rows = entries.select(
-        ITEM, USER, "value", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_blk")
-    ).withColumn("_h", F.xxhash64(F.lit(seed), F.col("_blk"), F.col(USER)))
-    bits = rows.select(
-        ITEM,
-        "_blk",
-        F.posexplode(
-            F.expr("transform(sequence(0, 63), b -> IF((shiftrightunsigned(_h, b) & 1) = 1, value, -value))")
-        ).alias("_bit", "_v"),
-    )
-    sums = bits.groupBy(ITEM, (F.col("_blk") * 64 + F.col("_bit")).alias("_dim")).agg(F.sum("_v").alias("_s"))
+    rows = entries.select(ITEM, USER, "value", F.explode(F.sequence(F.lit(0), F.lit(dims - 1))).alias("_dim"))
+    bit = F.xxhash64(F.lit(seed), F.col("_dim"), F.col(USER)).bitwiseAND(F.lit(1))
+    signed = F.when(bit == 1, F.col("value")).otherwise(-F.col("value"))
+    sums = rows.groupBy(ITEM, "_dim").agg(F.sum(signed).alias("_s"))
     return sums.groupBy(ITEM).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_dim", "_s"))), lambda x: x["_s"]).alias("sketch")
     )
 
 
+@F.pandas_udf("double")
+def sketch_cosine(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Row-wise cosine of two equal-length array columns, clipped to [-1, 1]."""
+    if len(a) == 0:
+        return pd.Series([], dtype="float64")
+    x = np.vstack(a.to_numpy())
+    y = np.vstack(b.to_numpy())
+    den = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+    dot = (x * y).sum(axis=1)
+    est = np.divide(dot, den, out=np.zeros_like(dot), where=den > 0)
+    return pd.Series(np.clip(est, -1.0, 1.0))
+
+
 def approximate_item_cosine(spark: SparkSession, data_dir: str, dims: int = SKETCH_DIMS,
                             seed: int = 42) -> DataFrame:
     """Sketch estimate of the raw cosine of every co-rated pair.
 
     Each recipe vector is projected onto ``dims`` random +-1 directions; the
     cosine of two projections estimates the true cosine with standard error
-    below ``1 / sqrt(dims)``.
+    about ``(1 - cos^2) / sqrt(dims)``.  The per-pair cosine of two
+    ``dims``-long arrays is a vectorised NumPy computation over Arrow batches.
     """
     r = ratings(spark, data_dir)
     entries = _raw_entries(r)
@@ -302,13 +318,6 @@ def approximate_item_cosine(spark: SparkSession, data_dir: str, dims: int = SKET
     sk = projection_sketches(entries, dims, seed)
     a = sk.select(F.col(ITEM).alias("item_a"), F.col("sketch").alias("_sa"))
     b = sk.select(F.col(ITEM).alias("item_b"), F.col("sketch").alias("_sb"))
-
-    def dot(x, y):
-        return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda acc, v: acc + v)
-
-    na = F.sqrt(dot(F.col("_sa"), F.col("_sa")))
-    nb = F.sqrt(dot(F.col("_sb"), F.col("_sb")))
-    est = F.when((na == 0) | (nb == 0), F.lit(0.0)).otherwise(dot(F.col("_sa"), F.col("_sb")) / (na * nb))
     return pairs.join(a, "item_a").join(b, "item_b").select(
-        "item_a", "item_b", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), est)).alias("est_sim")
+        "item_a", "item_b", sketch_cosine(F.col("_sa"), F.col("_sb")).alias("est_sim")
     )

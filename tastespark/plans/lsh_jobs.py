@@ -290,8 +290,7 @@ def projection_sketches(entries: DataFrame, dims: int, seed: int) -> DataFrame:
     )
 
 
-@F.pandas_udf("double")
-def sketch_cosine(a: pd.Series, b: pd.Series) -> pd.Series:
+def _sketch_cosine(a: pd.Series, b: pd.Series) -> pd.Series:
     """Row-wise cosine of two equal-length array columns, clipped to [-1, 1]."""
     if len(a) == 0:
         return pd.Series([], dtype="float64")
@@ -303,6 +302,11 @@ def sketch_cosine(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(np.clip(est, -1.0, 1.0))
 
 
+def sketch_cosine(a, b):
+    """Arrow-batched pandas UDF computing ``_sketch_cosine`` of two array columns."""
+    return F.pandas_udf(_sketch_cosine, "double")(a, b)
+
+
 def approximate_item_cosine(spark: SparkSession, data_dir: str, dims: int = SKETCH_DIMS,
                             seed: int = 42) -> DataFrame:
     """Sketch estimate of the raw cosine of every co-rated pair.

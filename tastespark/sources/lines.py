@@ -34,10 +34,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     (``wholetext``) so that numbering is exact; each file is one task, which
     suits exports written as many moderately sized part files.
     """
-    raw = spark.read.schema("value string").option("wholetext", True).text(path)
+    raw = spark.read.text(path, wholetext=True)
+    # A final newline ends the last line rather than starting an empty one.
+    body = F.regexp_replace(F.col("value"), "\n\\z", "")
     return raw.select(
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file"),
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
+        F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"),
     ).select("file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 

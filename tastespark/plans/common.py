@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastespark.functions.storage import shared_dir
 from tastespark.operators.ratings import active_users, ratings_snapshot, users_frame
 from tastespark.sources.lines import (
     indexed_layout,
@@ -22,14 +23,6 @@ from tastespark.sources.tables import read_table
 COHORT_SIZE = 25
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder: the session's checkpoint directory."""
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise ValueError("set spark.checkpoint.dir (a folder every executor can reach)")
-    return d.rstrip("/")
-
-
 def new_output_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
     """A folder that does not exist yet, for one run of job ``name``.
 

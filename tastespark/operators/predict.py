@@ -135,8 +135,8 @@ def predict_zero_fill(top_neighbours: DataFrame, history: DataFrame, grid: DataF
     )
 
 
-def recommend_top_n(predictions: DataFrame, n: int = 5, ascending: bool = False) -> DataFrame:
-    """Keep each user's ``n`` best predictions with rank 1..n.
+def recommend_top_n(predictions: DataFrame, n: int | None = 5, ascending: bool = False) -> DataFrame:
+    """Keep each user's ``n`` best predictions with rank 1..n; all of them if ``n`` is None.
 
     Order is the prediction rounded to 6 decimals (descending unless
     ``ascending``), ties by smaller recipe id.  The ``row_number() <= n``
@@ -146,6 +146,6 @@ def recommend_top_n(predictions: DataFrame, n: int = 5, ascending: bool = False)
     w = Window.partitionBy(USER).orderBy(p.asc() if ascending else p.desc(), F.col(ITEM))
     return (
         predictions.withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= n)
+        .filter(F.lit(True) if n is None else F.col("rank") <= n)
         .select(USER, F.col("rank").cast("int").alias("rank"), ITEM, "prediction")
     )

@@ -138,11 +138,6 @@ def user_history(ratings: DataFrame, users: DataFrame | None = None) -> DataFram
     return restrict_users(ratings, users).select(USER, ITEM, "rating")
 
 
-def scalar(df: DataFrame):
-    """The single value of a one-row, one-column aggregate."""
-    return df.first()[0]
-
-
 def coverage_counts(ratings: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Per target user: users overall, recipes rated, and recipes left to predict.
 
@@ -180,18 +175,13 @@ def active_users(ratings: DataFrame, n: int) -> list[int]:
     return [r[USER] for r in top.collect()]
 
 
-def unrated_items(ratings: DataFrame, user_ids: list[int], max_users: int = 10_000) -> DataFrame:
-    """For each listed user, every recipe of ``ratings`` the user has not rated.
+def unrated_items(ratings: DataFrame, users: DataFrame | list[int]) -> DataFrame:
+    """For each target user, every recipe of ``ratings`` the user has not rated.
 
-    The output is a users-by-recipes grid by definition, so the user list is an
-    explicit, size-checked parameter; the grid is built by expanding each
-    recipe over the listed ids and removing rated pairs with an anti-join.
+    ``users`` is a table with ``user_id`` or a list of ids, of any length.  The
+    output is a users-by-recipes grid by definition; rated pairs are removed
+    with an anti-join.
     """
-    if len(user_ids) > max_users:
-        raise ValueError(f"unrated_items takes at most {max_users} users, got {len(user_ids)}")
-    ids = F.array(*[F.lit(int(u)).cast("bigint") for u in user_ids]) if user_ids else F.array().cast(
-        "array<bigint>"
-    )
-    items = ratings.select(ITEM).distinct()
-    grid = items.select(F.explode(ids).alias(USER), ITEM)
+    targets = users if isinstance(users, DataFrame) else users_frame(ratings.sparkSession, users)
+    grid = targets.select(USER).distinct().crossJoin(ratings.select(ITEM).distinct())
     return grid.join(ratings.select(USER, ITEM), [USER, ITEM], "left_anti")

@@ -152,9 +152,11 @@ def symmetrize(sims: DataFrame, sim_col: str = "sim") -> DataFrame:
     )
 
 
-def top_neighbours(neighbours: DataFrame, n: int, key: str = ITEM,
-                   other: str = "neighbor_id") -> DataFrame:
-    """The ``n`` most similar neighbours of each key, ranked 1..n.
+def top_neighbours(neighbours: DataFrame, n: int | None, key: str = ITEM,
+                   other: str = "neighbor_id", of: DataFrame | None = None) -> DataFrame:
+    """The ``n`` most similar neighbours of each key, ranked 1..n; all if ``n`` is None.
+
+    ``of``, a table with the key column, restricts the keys.
 
     Order is similarity rounded to 9 decimals, descending, then the smaller
     neighbour id.  Filtering ``row_number() <= n`` lets Spark insert a
@@ -164,9 +166,11 @@ def top_neighbours(neighbours: DataFrame, n: int, key: str = ITEM,
     from pyspark.sql import Window
 
     w = Window.partitionBy(key).orderBy(F.round("sim", 9).desc(), F.col(other))
+    if of is not None:
+        neighbours = neighbours.join(of.select(key).distinct(), key, "left_semi")
     return (
         neighbours.withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= n)
+        .filter(F.lit(True) if n is None else F.col("rank") <= n)
         .select(key, F.col("rank").cast("int").alias("rank"), other, "sim")
     )
 

@@ -9,10 +9,13 @@ hash of ``spread_cols``, and the matching right rows are copied once per salt.
 Cold keys get salt 0 and no copies, so ordinary data pays only for one
 partial count.
 
-The hot-key table is broadcast.  Its size is bounded by construction: at most
-``rows(left) / hot_rows`` keys can exceed ``hot_rows`` rows, so with the
-default threshold it is a millionth of the left side's row count (in rows of a
-key and an int).
+What has to be spread is the output: a key with ``n`` rows on the left and
+``m`` on the right makes ``n * m`` rows.  No task makes more than ``hot_rows *
+m`` of them, and the copies of right rows stay a ``1 / hot_rows`` share of the
+output, so a low threshold is cheap.
+
+The hot-key table is broadcast.  It holds the ``MAX_HOT_KEYS`` hottest keys at
+most; which keys are split changes the plan, never the result.
 """
 
 from __future__ import annotations
@@ -22,15 +25,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_ROWS = 1_000_000
-# Self-joins emit count * count rows per key, so they split much earlier.
-DEFAULT_HOT_ROWS_PAIRS = 20_000
+DEFAULT_HOT_ROWS = 2_000
+DEFAULT_HOT_ROWS_PAIRS = 2_000
+MAX_HOT_KEYS = 100_000
 
 
 def hot_keys(left: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
     """Keys of ``left`` with more than ``hot_rows`` rows and their salt count."""
     counts = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.filter(F.col("_n") > hot_rows).select(
+    hottest = counts.filter(F.col("_n") > hot_rows).orderBy(F.col("_n").desc(), *keys).limit(MAX_HOT_KEYS)
+    return hottest.select(
         *keys, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_parts")
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastespark.functions.columns import DIGITS
@@ -19,7 +19,6 @@ from tastespark.sources.tables import read_table
 
 # How many of the newest recipes form the default content-similarity query set.
 NEW_RECIPES = 20
-MAX_QUERY_RECIPES = 10_000
 
 
 def date_profile(spark: SparkSession, data_dir: str, users: DataFrame | None = None) -> DataFrame:
@@ -111,38 +110,24 @@ def recipe_nutrition_similarity(spark: SparkSession, data_dir: str,
                                 recipes: DataFrame | None = None) -> DataFrame:
     """Cosine over nutrition values from each query recipe to every other recipe.
 
-    The query set is small by nature (default: the newest recipes); its
-    vectors are read to the driver (size-checked) and compared with every
-    recipe as literals, a map-only pass over the recipe table.
+    The query recipes (default: the newest ones) are a table of any length;
+    the output has a row for each of them and each other recipe.
     """
     feats = nutrition(spark, data_dir)
-    query = recipes if recipes is not None else newest_recipes(spark, data_dir)
-    q = feats.join(query.select(ITEM).distinct(), ITEM, "left_semi").limit(MAX_QUERY_RECIPES + 1).collect()
-    if len(q) > MAX_QUERY_RECIPES:
-        raise ValueError(f"at most {MAX_QUERY_RECIPES} query recipes")
-    if not q:
-        return feats.select(ITEM, F.col(ITEM).alias("other_id"), F.lit(0.0).alias("sim")).limit(0)
-    qs = F.array(
-        *[
-            F.struct(F.lit(row[ITEM]).cast("bigint").alias("q"),
-                     F.array(*[F.lit(float(v)) for v in row["features"]]).alias("qf"))
-            for row in q
-        ]
+    wanted = recipes if recipes is not None else newest_recipes(spark, data_dir)
+    norm = F.sqrt(_dot("features", "features"))
+    query = feats.join(wanted.select(ITEM).distinct(), ITEM, "left_semi")
+    left = query.select(ITEM, F.col("features").alias("_q"), norm.alias("_nq"))
+    right = feats.select(F.col(ITEM).alias("other_id"), F.col("features").alias("_o"), norm.alias("_no"))
+    lengths = F.col("_nq") * F.col("_no")
+    return right.crossJoin(left).filter(F.col(ITEM) != F.col("other_id")).select(
+        ITEM, "other_id", F.when(lengths == 0, F.lit(0.0)).otherwise(_dot("_q", "_o") / lengths).alias("sim")
     )
 
-    def dot(a, b):
-        return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
-    rows = feats.select(F.col(ITEM).alias("other_id"), "features", F.explode(qs).alias("_q"))
-    na = F.sqrt(dot(F.col("_q.qf"), F.col("_q.qf")))
-    nb = F.sqrt(dot(F.col("features"), F.col("features")))
-    return rows.filter(F.col("_q.q") != F.col("other_id")).select(
-        F.col("_q.q").alias(ITEM),
-        "other_id",
-        F.when((na == 0) | (nb == 0), F.lit(0.0))
-        .otherwise(dot(F.col("_q.qf"), F.col("features")) / (na * nb))
-        .alias("sim"),
-    )
+def _dot(a: str, b: str) -> Column:
+    """Dot product of two nutrition vectors, as plain arithmetic that compiles."""
+    return sum((F.col(a)[i] * F.col(b)[i] for i in range(1, 7)), F.col(a)[0] * F.col(b)[0])
 
 
 def indexed_last_recipes(spark: SparkSession, data_dir: str, n: int = NEW_RECIPES) -> DataFrame:

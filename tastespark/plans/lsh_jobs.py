@@ -67,19 +67,23 @@ def pruned_cosine(r: DataFrame, centred: bool, n_planes: int, n_bands: int, seed
                   eps: float | None = None, signs_from_centred: bool | None = None) -> DataFrame:
     """Cosine of co-rated pairs that are LSH candidates.
 
-    Each rating row carries its recipe's band keys into the co-rated self-join;
-    pair rows whose recipes share no band are dropped before the pair
-    aggregation, so pruned pairs never reach its shuffle.  Norms are over all
-    of a recipe's ratings.
+    Ratings are joined on user, band and bucket, so recipes that share no band
+    never form a pair.  A pair that shares several counts at the first of them.
+    Norms are over all of a recipe's ratings.
     """
     entries = vector_entries(r, centred)
     sig_entries = entries if signs_from_centred in (None, centred) else vector_entries(r, signs_from_centred)
     packed = _packed(sig_entries, n_planes, seed)
     _, nb = lsh.band_layout(n_planes, n_bands)
     codes = packed.select(ITEM, lsh.band_codes(F.col("signs"), n_planes, n_bands).alias("codes"))
-    pairs = co_rated_pairs(entries.join(codes, ITEM), cols=("value", "norm", "codes"))
-    kept = pairs.filter(lsh.band_match(F.col("codes_a"), F.col("codes_b"), nb))
-    return pair_cosine(kept, eps).select("item_a", "item_b", "sim")
+    dealt = entries.join(codes, ITEM).select("*", F.posexplode("codes").alias("band", "code"))
+    cells = dealt.withColumn("cell", F.struct(USER, "band", "code"))
+    if nb == 1:
+        pairs = co_rated_pairs(cells, by="cell")
+    else:
+        pairs = co_rated_pairs(cells, by="cell", cols=("value", "norm", "codes"))
+        pairs = pairs.filter(lsh.first_band_match(F.col("codes_a"), F.col("codes_b"), nb) == F.col("cell.band"))
+    return pair_cosine(pairs, eps).select("item_a", "item_b", "sim")
 
 
 def candidate_item_cosine(spark: SparkSession, data_dir: str, n_planes: int = 20, n_bands: int = 1,

@@ -43,6 +43,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     ).select("file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
+def read_lines_split(spark: SparkSession, path: str) -> DataFrame:
+    """``(file, line_no, line)`` rows of text files of any size.
+
+    Files are split over tasks, so ``line_no`` is not known and stays null.
+    """
+    name = F.element_at(F.split(F.input_file_name(), "/"), -1)
+    return spark.read.text(path, lineSep="\n").select(
+        name.alias("file"), F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line")
+    )
+
+
 def _fields(line: Column) -> Column:
     # Split on every comma; dropping trailing commas first discards trailing
     # empty fields.  An empty line keeps one empty field, which is still

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 
 def tuple_text(cols: Sequence[Column | str]) -> Column:
-    """``(a,b,c)`` text of the given columns."""
-    parts = [F.col(c) if isinstance(c, str) else c for c in cols]
-    return F.concat(F.lit("("), F.concat_ws(",", *[p.cast("string") for p in parts]), F.lit(")"))
+    """``(a,b,c)`` text of the given columns; a null is an empty field."""
+    parts = [F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit("")) for c in cols]
+    return F.concat(F.lit("("), F.concat_ws(",", *parts), F.lit(")"))
 
 
 def write_tuples(df: DataFrame, path: str, cols: Sequence[Column | str]) -> None:

@@ -73,7 +73,8 @@ def train_language_model(labelled: DataFrame, per_language: int = 2000) -> Langu
             for text, lang in zip(rows["text"], rows["lang"]):
                 counts[order[lang]] += np.bincount(gram_buckets(text).ravel(), minlength=width)
         seen = np.flatnonzero(counts.any(axis=1))
-        yield pd.DataFrame({"language": seen, "counts": [counts[i].tobytes() for i in seen]})
+        if len(seen):
+            yield pd.DataFrame({"language": seen, "counts": [counts[i].tobytes() for i in seen]})
 
     # As many tasks as the bounded sample needs, so the driver adds up few count vectors.
     sample = known.filter(ticket < shares[F.col("lang")]).select("text", "lang").coalesce(8)

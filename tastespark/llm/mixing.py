@@ -1,11 +1,13 @@
 """Mix sources to target weights by weighted fair queueing.
 
 Each source queues its documents in a fixed shuffled order and may send the
-queue up to ``max_repeats`` times.  A copy is stamped with its virtual finish
-time: the words its source has sent so far, divided by the source's weight.
-Sorting all copies by that stamp interleaves the sources in proportion to
-their weights; the mix is the head of that order, up to the word budget.  A
-source that runs out simply stops, which leaves its share to the others.
+queue up to ``max_repeats`` times.  The virtual finish time of a copy is the
+number of words its source has sent by then, divided by the source's weight.
+The mix takes all copies that finish before the virtual time at which the
+sources, served in proportion to their weights, have used up the word budget.
+A source that runs out simply stops, which leaves its share to the others.
+That time follows from the sizes of the sources, so one very long document
+can't push other sources off their targets.
 """
 
 from __future__ import annotations
@@ -74,18 +76,11 @@ def mix_plan(docs: DataFrame, cycle: tuple[int, ...] = CYCLE, max_repeats: int =
         # The middle of the document decides, so a cut errs by half a document at most.
         "_sent", F.col("_before") - F.col("_first") + F.col("size") / 2
     )
-    copies = stamped.select(
-        "size", F.explode(F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda k: (F.col("_sent") + k * F.col("source_size")) / F.col("weight"))).alias("finish")
-    )
-    mixed = running_totals(copies, [F.col("finish")], {"_taken": "size"})
-    budget = F.broadcast(sizes.agg(F.sum("size").alias("_budget")))
-    end = mixed.join(budget).filter(F.col("_taken") + F.col("size") / 2 <= F.col("_budget")).agg(F.max("finish").alias("_end"))
-    sent = F.col("_end") * F.col("weight")
-    rounds = F.least(F.floor(sent / F.col("source_size")), F.lit(max_repeats))
-    cut = stamped.join(F.broadcast(end)).withColumn("_rounds", rounds)
+    rounds = F.least(F.floor(F.col("target") / F.col("source_size")), F.lit(max_repeats))
+    cut = stamped.withColumn("_rounds", rounds)
     last = cut.groupBy("_source").agg(
         F.max("_rounds").alias("rounds"),
-        F.max(F.when(F.col("_sent") <= sent - F.col("_rounds") * F.col("source_size"), F.col("_ticket"))).alias("last"),
+        F.max(F.when(F.col("_sent") <= F.col("target") - F.col("_rounds") * F.col("source_size"), F.col("_ticket"))).alias("last"),
     )
     plan = targets.join(last, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
     return plan.withColumn("rounds", F.coalesce("rounds", F.lit(0)))

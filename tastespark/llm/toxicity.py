@@ -149,7 +149,8 @@ def _stem_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if len(word) > k:
                     stems[label][word[:k]] += n
     names = list(stems[0].keys() | stems[1].keys())
-    yield pd.DataFrame({"stem": names, "clean": [stems[0][x] for x in names], "toxic": [stems[1][x] for x in names]})
+    if names:
+        yield pd.DataFrame({"stem": names, "clean": [stems[0][x] for x in names], "toxic": [stems[1][x] for x in names]})
 
 
 def _sketch(text: str) -> int:
@@ -186,7 +187,7 @@ def train(docs: DataFrame, labels: DataFrame, toxic_rows: int = 4000, clean_rows
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lexicon = Lexicon(stems=stems)
-        for part in batches:
+        for part in filter(len, batches):
             yield pd.DataFrame({"x": [text_features(t, lexicon) for t in part["text"]], "y": part["toxic"]})
 
     found = sample.mapInPandas(measure, "x array<double>, y int").collect()

@@ -164,7 +164,7 @@ def train(docs: DataFrame, labels: DataFrame, toxic_rows: int = 4000, clean_rows
 
     At most about ``toxic_rows`` and ``clean_rows`` documents are read, chosen
     by a hash of the id, and of near copies one.  Returns the stems and the
-    coefficients; without both kinds of label, the built-in ones.
+    coefficients; without documents of both labels, the built-in ones.
     """
     given = labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in given.groupBy("toxic").count().collect()}
@@ -180,7 +180,9 @@ def train(docs: DataFrame, labels: DataFrame, toxic_rows: int = 4000, clean_rows
     summed = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     # A stem's whole-word rows end in a space, so each word counts once here.
     clean, toxic = summed.filter(F.col("stem").endswith(" ")).agg(F.sum("clean"), F.sum("toxic")).first()
-    odds = F.log((F.col("toxic") + 0.5) / ((toxic or 0) + 1) / ((F.col("clean") + F.least(F.lit(1.0), 0.5 + F.col("clean"))) / ((clean or 0) + 1)))
+    if not clean or not toxic:
+        return {}, UNTRAINED
+    odds = F.log((F.col("toxic") + 0.5) / (toxic + 1) / ((F.col("clean") + F.least(F.lit(1.0), 0.5 + F.col("clean"))) / (clean + 1)))
     evidence = F.col("toxic") * F.col("weight")
     learnt = summed.withColumn("weight", odds).filter((F.col("toxic") >= 4) & (F.col("weight") > 1.5) & (evidence > 18))
     stems = {r["stem"]: min(r["weight"], STRONG) for r in learnt.orderBy(evidence.desc(), "stem").limit(most_stems).collect()}

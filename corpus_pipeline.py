@@ -42,12 +42,11 @@ def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
     ``n_bytes`` is the length of the text that the ids decode to.
     """
-    ranks = bpe.share_ranks(spark)
-    encoded = bpe.encode_documents(docs, ranks)
+    encoded = bpe.encode_documents(docs, bpe.share_ranks(spark), decode=True)
     return encoded.select(
         "doc_id",
         F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
-        F.octet_length(bpe.decode_ids(F.col("ids"), ranks)).cast("long").alias("n_bytes"),
+        F.octet_length("decoded").cast("long").alias("n_bytes"),
         "ids",
     )
 

@@ -116,21 +116,27 @@ def stitch(parts: list[dict]) -> bytes | None:
     return b"".join(out)
 
 
-def encode_documents(docs: DataFrame, ranks, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
-    """``doc_id, ids`` for every row of ``docs``.
+def encode_documents(docs: DataFrame, ranks, chunk: int = CHUNK, overlap: int = OVERLAP, decode: bool = False) -> DataFrame:
+    """``doc_id, ids`` for every row of ``docs``; with ``decode`` also ``decoded``, the bytes of the ids.
 
     A null text counts as empty and has no ids.  Rows that repeat each get
     their row.  Texts up to ``chunk`` characters are encoded where they are
     read; of longer ones only the chunks are shuffled.  If a run without a
-    boundary fills an overlap, that text is encoded in one piece.
+    boundary fills an overlap, that text is encoded in one piece.  Decoding
+    here takes no second Python worker beside each encoding one.
     """
+    result = "doc_id bigint, ids binary" + ", decoded binary" * decode
+
+    def coded(doc_ids, ids: list[bytes]) -> pd.DataFrame:
+        out = pd.DataFrame({"doc_id": doc_ids, "ids": ids})
+        return out.assign(decoded=list(map(_loaded(ranks).decode, ids))) if decode else out
 
     def short(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _loaded(ranks)
         for rows in batches:
             for at in range(0, len(rows), 1000):
                 part = rows.iloc[at : at + 1000]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": [tokenizer.encode(t) for t in part["text"]]})
+                yield coded(part["doc_id"], [tokenizer.encode(t) for t in part["text"]])
 
     def ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _loaded(ranks)
@@ -145,11 +151,11 @@ def encode_documents(docs: DataFrame, ranks, chunk: int = CHUNK, overlap: int =
         ids = stitch(parts)
         if ids is None:
             ids = _loaded(ranks).encode("".join(p["text"] for p in parts))
-        return pd.DataFrame({"doc_id": [rows["_id"].iloc[0]] * copies, "ids": [ids] * copies})
+        return coded([rows["_id"].iloc[0]] * copies, [ids] * copies)
 
     texts = docs.select("doc_id", whole("text").alias("text"))
     size = F.length("text")
-    direct = texts.filter(size <= chunk).mapInPandas(short, "doc_id bigint, ids binary")
+    direct = texts.filter(size <= chunk).mapInPandas(short, result)
     starts = F.sequence(F.lit(0), F.floor((size - 1) / chunk).cast("int"))
     chunks = (
         texts.filter(size > chunk)
@@ -159,7 +165,7 @@ def encode_documents(docs: DataFrame, ranks, chunk: int = CHUNK, overlap: int =
     places = "array<bigint>"
     schema = f"_id bigint, _hash bigint, k int, text string, ids binary, head {places}, head_ids {places}, tail {places}, tail_ids {places}"
     spread = chunks.repartition("_id", "_hash", "k").mapInPandas(ends, schema)
-    return direct.unionByName(spread.groupBy("_id", "_hash").applyInPandas(join, "doc_id bigint, ids binary"))
+    return direct.unionByName(spread.groupBy("_id", "_hash").applyInPandas(join, result))
 
 
 def decode_ids(ids, ranks):
@@ -176,11 +182,10 @@ def decode_ids(ids, ranks):
 
 def token_digests(docs: DataFrame, rank_path: str | None = None) -> DataFrame:
     """Per document the number of tokens, and SHA-256 digests of its ids and of the bytes they decode to."""
-    ranks = share_ranks(docs.sparkSession, rank_path)
-    encoded = encode_documents(docs, ranks)
+    encoded = encode_documents(docs, share_ranks(docs.sparkSession, rank_path), decode=True)
     return encoded.select(
         "doc_id",
         F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

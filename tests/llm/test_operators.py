@@ -49,6 +49,9 @@ def test_tokens_match_tiktoken_whatever_the_chunks(spark, docs):
     for chunk, overlap in ((1 << 16, 512), (5000, 20)):
         got = bpe.encode_documents(docs, ranks, chunk, overlap).collect()
         assert Counter((r["doc_id"], bytes(r["ids"])) for r in got) == want
+    both = bpe.encode_documents(docs, ranks, 5000, 20, decode=True)
+    assert Counter((r["doc_id"], bytes(r["decoded"])) for r in both.collect()) == Counter((r[0], (r[1] or "").encode()) for r in made_up())
+    assert both.filter(bpe.decode_ids(both["ids"], ranks) != both["decoded"]).count() == 0
     assert all(tokenizer.decode(ids) == (r[1] or "").encode() for r in made_up()[:9] for i, ids in want if i == r[0] != 7)
 
 

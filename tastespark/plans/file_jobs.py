@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastespark.functions.storage import cut_lineage
 from tastespark.operators import predict as pr
 from tastespark.operators import ratings as rt
 from tastespark.operators import similarity as sim
@@ -92,7 +93,7 @@ def export_shifted_ratings(spark: SparkSession, data_dir: str, by: float = -1.0,
 
 def export_item_similarities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The recommender's smoothed similarities, written as ((a,b),sim) lines."""
-    sims = sim.item_cosine(short_line_ratings(spark, data_dir), centred=True, eps=1e-6)
+    sims = cut_lineage(sim.item_cosine(short_line_ratings(spark, data_dir), centred=True, eps=1e-6))
     write_pair_tuples(sims, new_output_dir(spark, "export_item_similarities", out_dir))
     return sims
 
@@ -110,9 +111,9 @@ def squared_error_export(spark: SparkSession, data_dir: str, users: DataFrame |
     hist = rt.user_history(r, users)
     preds = pr.predict_rated(sims01, hist)
     diff = F.col("prediction") - F.col("rating")
-    out = preds.join(hist, ["user_id", "recipe_id"]).select(
+    out = cut_lineage(preds.join(hist, ["user_id", "recipe_id"]).select(
         "user_id", "recipe_id", "prediction", "rating", (diff * diff).alias("sq_error")
-    )
+    ))
     write_tuples(out, new_output_dir(spark, "squared_error_export", out_dir),
                  ["recipe_id", "prediction", "rating", "sq_error"])
     return out

@@ -5,10 +5,9 @@ Defaults follow the published setting: 20 planes, 1 band, seed 42.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from tastespark.plans.common import indexed_line_ratings, ratings
 
 PLANE_COUNTS = (5, 10, 15, 20, 25, 30)
 BAND_COUNTS = (1, 2, 4)
-SKETCH_DIMS = 512
+SKETCH_WORDS = 16
 
 
 def _packed(entries: DataFrame, n_planes: int, seed: int) -> DataFrame:
@@ -98,37 +97,28 @@ def signature_similarity(spark: SparkSession, data_dir: str, n_planes: int = 20,
     """Cosine of the two sign signatures of every candidate pair."""
     lsh.band_layout(n_planes, n_bands)
     packed = _packed(_raw_entries(ratings(spark, data_dir)), n_planes, seed)
-    cands = lsh.lsh_candidates(packed, n_planes, n_bands)
-    a = packed.select(F.col(ITEM).alias("item_a"), F.col("signs").alias("_sa"))
-    b = packed.select(F.col(ITEM).alias("item_b"), F.col("signs").alias("_sb"))
-    return cands.join(a, "item_a").join(b, "item_b").select(
-        "item_a", "item_b", lsh.signature_cosine(F.col("_sa"), F.col("_sb"), n_planes).alias("sig_sim")
-    )
+    pairs = _with_masks(lsh.lsh_candidates(packed, n_planes, n_bands), packed, n_planes)
+    return pairs.select("item_a", "item_b", lsh.masks_cosine(n_planes).alias("sig_sim"))
+
 
+def _with_masks(pairs: DataFrame, packed: DataFrame, n_planes: int) -> DataFrame:
+    """``pairs`` with both recipes' sign masks, suffixed ``_a`` and ``_b``."""
+    for side in "ab":
+        masks = lsh.sign_masks(F.col("signs"), n_planes, f"_{side}")
+        pairs = pairs.join(packed.select(F.col(ITEM).alias(f"item_{side}"), *masks), f"item_{side}")
+    return pairs
 
-def _corated_with_signs(r: DataFrame, max_planes: int, seed: int,
-                        settings: Sequence[tuple[int, int]]) -> tuple[DataFrame, DataFrame]:
-    """Raw cosine of every co-rated pair with both recipes' signatures and band keys.
 
-    The pair table is aggregated first; each recipe's signature and its band
-    keys under every setting are computed once per recipe and attached
-    afterwards by two lookups on the recipe.
+def _corated_with_masks(r: DataFrame, max_planes: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Raw cosine of every co-rated pair with both recipes' sign masks, and the packed signatures.
+
+    The pair table is aggregated first; the masks are computed once per recipe
+    and attached afterwards by two lookups on the recipe.
     """
     entries = _raw_entries(r)
     packed = _packed(entries, max_planes, seed)
-    coded = packed.select(
-        ITEM, "signs", *[lsh.band_codes(F.col("signs"), p, b).alias(f"c{k}") for k, (p, b) in enumerate(settings)]
-    )
     cos = pair_cosine(co_rated_pairs(entries)).select("item_a", "item_b", "sim")
-    cols = ["signs"] + [f"c{k}" for k in range(len(settings))]
-    a = coded.select(F.col(ITEM).alias("item_a"), *[F.col(c).alias(f"{c}_a") for c in cols])
-    b = coded.select(F.col(ITEM).alias("item_b"), *[F.col(c).alias(f"{c}_b") for c in cols])
-    return cos.join(a, "item_a").join(b, "item_b"), packed
-
-
-def _matched(k: int, n_planes: int, n_bands: int):
-    _, nb = lsh.band_layout(n_planes, n_bands)
-    return lsh.band_match(F.col(f"c{k}_a"), F.col(f"c{k}_b"), nb)
+    return _with_masks(cos, packed, max_planes), packed
 
 
 def _setting_sums(pairs: DataFrame, settings: Sequence[tuple[int, int]], with_errors: bool) -> DataFrame:
@@ -139,10 +129,10 @@ def _setting_sums(pairs: DataFrame, settings: Sequence[tuple[int, int]], with_er
     """
     aggs = []
     for k, (p, b) in enumerate(settings):
-        m = _matched(k, p, b)
+        m = lsh.masks_match(p, b)
         aggs.append(F.sum(m.cast("bigint")).alias(f"n{k}"))
         if with_errors:
-            e = lsh.signature_cosine(F.col("signs_a"), F.col("signs_b"), p) - F.col("sim")
+            e = lsh.masks_cosine(p) - F.col("sim")
             aggs.append(F.sum(F.when(m, e * e)).alias(f"se{k}"))
             aggs.append(F.sum(F.when(m, F.abs(e))).alias(f"ae{k}"))
     wide = pairs.agg(*aggs)
@@ -163,7 +153,7 @@ def lsh_parameter_sweep(spark: SparkSession, data_dir: str, plane_counts: Sequen
     """Candidate, band-match and co-rated candidate counts for every (planes, bands)."""
     settings = [(p, b) for p in plane_counts for b in band_counts if b <= p]
     r = ratings(spark, data_dir)
-    corated, packed = _corated_with_signs(r, max(plane_counts), seed, settings)
+    corated, packed = _corated_with_masks(r, max(plane_counts), seed)
     counts = lsh.candidate_counts(packed, settings)
     matched = _setting_sums(corated, settings, with_errors=False).withColumnRenamed("n_matched", "n_corated")
     return counts.join(matched, ["n_planes", "n_bands"], "left").select(
@@ -182,7 +172,7 @@ def signature_error_curve(spark: SparkSession, data_dir: str, plane_counts: Sequ
     for p, b in settings:
         lsh.band_layout(p, b)
     r = ratings(spark, data_dir)
-    corated, packed = _corated_with_signs(r, max(plane_counts), seed, settings)
+    corated, packed = _corated_with_masks(r, max(plane_counts), seed)
     counts = lsh.candidate_counts(packed, settings)
     sums = _setting_sums(corated, settings, with_errors=True)
     n = F.col("n_matched")
@@ -212,8 +202,8 @@ def lsh_error_by_planes(spark: SparkSession, data_dir: str, plane_counts: Sequen
     for p, b in settings:
         lsh.band_layout(p, b)
     r = ratings(spark, data_dir)
-    corated, _ = _corated_with_signs(r, max(plane_counts), seed, settings)
-    planes = F.array(*[F.when(_matched(k, p, b), F.lit(p)) for k, (p, b) in enumerate(settings)])
+    corated, _ = _corated_with_masks(r, max(plane_counts), seed)
+    planes = F.array(*[F.when(lsh.masks_match(p, b), F.lit(p)) for p, b in settings])
     sims = corated.select("item_a", "item_b", "sim", F.explode(planes).alias("n_planes")).filter(
         F.col("n_planes").isNotNull()
     )
@@ -277,55 +267,40 @@ def lsh_recommend_top_five(spark: SparkSession, data_dir: str, users: DataFrame
     return pr.recommend_top_n(pr.predict_unrated(sims, rt.user_history(r, users)), n)
 
 
-def projection_sketches(entries: DataFrame, dims: int, seed: int) -> DataFrame:
-    """``(recipe_id, sketch array<double>)``: sums of +-1-weighted values per dimension.
+def sign_sketches(entries: DataFrame, words: int, seed: int) -> DataFrame:
+    """``(recipe_id, rated, w0, w1, ...)``: the sides of random hyperplanes a recipe lies on.
 
-    The weight of dimension ``d`` on user ``u`` is the low bit of a seeded
-    64-bit hash of (seed, d, u).  Per-(recipe, dimension) sums are
-    partial-aggregated before the shuffle, and each recipe then collects
-    exactly ``dims`` values.
+    Each word holds 63 planes.  The weight of a plane on a user is the number of
+    ones in a seeded 64-bit hash, less its mean and with a fraction that breaks
+    ties: nearly a normal distribution, as sparse vectors need (with weights of
+    +-1, a recipe's highest rating alone would decide most signs).  ``rated``
+    is false for recipes whose ratings are all 0.
     """
-    rows = entries.select(ITEM, USER, "value", F.explode(F.sequence(F.lit(0), F.lit(dims - 1))).alias("_dim"))
-    bit = F.xxhash64(F.lit(seed), F.col("_dim"), F.col(USER)).bitwiseAND(F.lit(1))
-    signed = F.when(bit == 1, F.col("value")).otherwise(-F.col("value"))
-    sums = rows.groupBy(ITEM, "_dim").agg(F.sum(signed).alias("_s"))
+    planes = F.explode(F.sequence(F.lit(0), F.lit(words * lsh.WORD_PLANES - 1))).alias("plane")
+    hashed = entries.select(ITEM, "value", planes, USER).withColumn("h", F.xxhash64(F.lit(seed), "plane", USER))
+    weight = F.bit_count("h") - 32.5 + F.pmod("h", F.lit(1009)) / 1009
+    sums = hashed.groupBy(ITEM, "plane").agg(F.sum(weight * F.col("value")).alias("s"), F.max(F.col("value") != 0).alias("rated"))
+    word, bit = F.floor(F.col("plane") / lsh.WORD_PLANES), F.expr(f"shiftleft(1L, plane % {lsh.WORD_PLANES})")
     return sums.groupBy(ITEM).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_dim", "_s"))), lambda x: x["_s"]).alias("sketch")
+        F.max("rated").alias("rated"),
+        *[F.bit_or(F.when((word == w) & (F.col("s") > 0), bit).otherwise(F.lit(0).cast("bigint"))).alias(f"w{w}") for w in range(words)],
     )
 
 
-def _sketch_cosine(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Row-wise cosine of two equal-length array columns, clipped to [-1, 1]."""
-    if len(a) == 0:
-        return pd.Series([], dtype="float64")
-    x = np.vstack(a.to_numpy())
-    y = np.vstack(b.to_numpy())
-    den = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
-    dot = (x * y).sum(axis=1)
-    est = np.divide(dot, den, out=np.zeros_like(dot), where=den > 0)
-    return pd.Series(np.clip(est, -1.0, 1.0))
-
-
-def sketch_cosine(a, b):
-    """Arrow-batched pandas UDF computing ``_sketch_cosine`` of two array columns."""
-    return F.pandas_udf(_sketch_cosine, "double")(a, b)
-
-
-def approximate_item_cosine(spark: SparkSession, data_dir: str, dims: int = SKETCH_DIMS,
+def approximate_item_cosine(spark: SparkSession, data_dir: str, words: int = SKETCH_WORDS,
                             seed: int = 42) -> DataFrame:
     """Sketch estimate of the raw cosine of every co-rated pair.
 
-    Each recipe vector is projected onto ``dims`` random +-1 directions; the
-    cosine of two projections estimates the true cosine with standard error
-    about ``(1 - cos^2) / sqrt(dims)``.  The per-pair cosine of two
-    ``dims``-long arrays is a vectorised NumPy computation over Arrow batches.
+    The share of random hyperplanes that part two recipes is their angle over
+    pi; with ``63 * words`` planes the cosine's standard error is at most
+    ``pi / 2 / sqrt(63 * words)``, 0.05 by default.  A recipe whose ratings are
+    all 0 has cosine 0 with any other.
     """
-    r = ratings(spark, data_dir)
-    entries = _raw_entries(r)
+    entries = _raw_entries(ratings(spark, data_dir))
     pairs = co_rated_pairs(entries, cols=()).select("item_a", "item_b").distinct()
-    sk = projection_sketches(entries, dims, seed)
-    a = sk.select(F.col(ITEM).alias("item_a"), F.col("sketch").alias("_sa"))
-    b = sk.select(F.col(ITEM).alias("item_b"), F.col("sketch").alias("_sb"))
-    return pairs.join(a, "item_a").join(b, "item_b").select(
-        "item_a", "item_b", sketch_cosine(F.col("_sa"), F.col("_sb")).alias("est_sim")
-    )
+    sketches = sign_sketches(entries, words, seed)
+    for side in "ab":
+        pairs = pairs.join(sketches.select(*[F.col(c).alias(f"{'item' if c == ITEM else c}_{side}") for c in sketches.columns]), f"item_{side}")
+    apart = sum((F.bit_count(F.col(f"w{w}_a").bitwiseXOR(F.col(f"w{w}_b"))) for w in range(words)), F.lit(0))
+    cosine = F.cos(apart * (math.pi / (words * lsh.WORD_PLANES)))
+    return pairs.select("item_a", "item_b", F.when(F.col("rated_a") & F.col("rated_b"), cosine).otherwise(0.0).alias("est_sim"))

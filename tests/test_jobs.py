@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tastespark.operators import incremental as inc
 from tastespark.operators.ratings import item_stats, ratings_snapshot
 from tastespark.plans import incremental_jobs as ij
-from tastespark.plans import lsh_jobs, similarity_jobs
+from tastespark.plans import file_jobs, lsh_jobs, similarity_jobs
 from tastespark.sources.tables import read_table
 from tastespark.streaming import jobs as sj
 from tests.compare import diff
@@ -130,3 +130,18 @@ def test_watermark_drops_late_days(spark):
     days = {str(r["rated_day"]) for r in spark.read.parquet(out).collect()}
     assert "2010-01-01" not in days
     assert "2010-05-01" in days
+
+
+@pytest.mark.parametrize("job, cols", [
+    (file_jobs.export_shifted_ratings, ["user_id", "recipe_index", "rating"]),
+    (file_jobs.export_item_similarities, ["item_a", "item_b", "sim"]),
+    (file_jobs.squared_error_export, ["recipe_id", "prediction", "rating", "sq_error"]),
+])
+def test_exported_lines_hold_the_returned_rows(spark, sf0001, job, cols):
+    out = tempfile.mkdtemp(prefix="export-")
+    returned = job(spark, sf0001, out_dir=out).select(*cols)
+    lines = [r["value"] for r in spark.read.text(f"{out}/run-*").collect()]
+    opening = "((" if "sim" in cols else "("
+    assert lines and all(x.startswith(opening) and x.endswith(")") for x in lines)
+    written = [tuple(map(float, x.replace("(", "").replace(")", "").split(","))) for x in lines]
+    assert sorted(written) == sorted(tuple(map(float, r)) for r in returned.collect())

@@ -52,6 +52,25 @@ def test_ratings_log_any_order_and_idempotent(spark, sf0001):
     assert not diff(rows(log.snapshot()), rows(want))
 
 
+def test_daily_statistics_equal_one_pass(spark, sf0001):
+    raw = read_table(spark, sf0001, "interactions")
+    root = tempfile.mkdtemp(prefix="daily-")
+    ij.incremental_item_stats(spark, sf0001, daily=4, out_dir=root)
+    written = spark.read.schema(ij.STATS_SCHEMA).parquet(f"{root}/*/stats")
+    want = inc.stats_changelog(raw).select(*written.columns)
+    assert not diff(rows(written), rows(want))
+
+
+def test_batch_of_a_day_is_pushed_to_the_scan(spark, sf0001, capsys):
+    raw = read_table(spark, sf0001, "interactions")
+    day = inc.latest_days(raw, 1)[0]
+    batch = inc.arrived_on(raw, day)
+    assert 0 < batch.count() == raw.filter(inc.utc_day() == F.lit(day)).count()
+    assert inc.arrived_before(raw, day).count() + batch.count() == raw.count()
+    batch.explain()
+    assert "GreaterThanOrEqual(logged_at" in capsys.readouterr().out
+
+
 def test_stats_batches_equal_snapshot_stats(spark, sf0001):
     raw = read_table(spark, sf0001, "interactions").withColumn("_y", F.year(inc.utc_day()))
     state = stats = None

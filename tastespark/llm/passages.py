@@ -1,8 +1,10 @@
 """Passages that repeat across documents, verbatim or nearly.
 
-Paragraphs of many words are sketched by MinHash.  Those that share a band of
-their sketch are compared by the exact Jaccard similarity of their word
-shingles; linked paragraphs form groups, of which one occurrence stays.
+Runs of many words that repeat verbatim are found wherever they begin and
+however their lines break.  For near repeats, lines of many words are
+sketched by MinHash.  Those that share a band of their sketch are compared by
+the exact Jaccard similarity of their word shingles; linked lines form groups,
+of which one occurrence stays.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tastespark.functions.storage import cut_lineage
 from tastespark.llm.components import connected_components
+from tastespark.llm.runs import repeated_runs
 
 #: Paragraphs compared in one task; larger buckets are compared block by block.
 BLOCK = 4000
@@ -95,11 +98,14 @@ def link_similar(sets: list[frozenset], similarity: float) -> list[tuple[int, in
 def repeated_passages(docs: DataFrame, least_words: int = 50, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
     """Every occurrence of a passage that repeats in ``docs``.
 
-    A passage is a line of ``least_words`` words or more.  Columns: ``doc_id``,
-    ``line`` (from 0), ``start`` and ``length`` in characters, ``n_words``,
-    ``first_doc_id`` (the document whose occurrence stays), ``group_size``
-    (occurrences) and ``removed``.  Case of A-Z and white space don't matter.
-    The first occurrence by document and line stays; null ids come last, and
+    A passage is a run of ``least_words`` words or more that repeats verbatim,
+    across lines or within them, or a line of as many words that repeats nearly.
+    Columns: ``doc_id``, ``line`` (from 0) where it begins, ``start`` and
+    ``length`` in characters, ``n_words``, ``first_doc_id`` (the document whose
+    occurrence stays), ``group_size`` (occurrences; the most of any part) and
+    ``removed``.  Case of A-Z and white space don't matter.  Passages of one
+    document may overlap if their first occurrences are in different documents.
+    The first occurrence by document and place stays; null ids come last, and
     rows that repeat an id and text stay together.  Null and short texts have
     no passage; documents without a repeated one have no row.
     """
@@ -107,19 +113,20 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, shingle: int = 5,
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
+            for *name, text in zip(frame["none"], frame["id"], frame["text_key"], frame["text"]):
                 found, hashes, starts = [], [], []
                 for at, length, number, words in paragraphs(text, least_words):
                     starts.append(len(hashes))
                     hashes += shingle_hashes(words, shingle)
-                    found.append((doc_id, number, at, length, len(words), xxhash.xxh128_digest(b" ".join(words))))
+                    found.append((*name, number, at, length, len(words), xxhash.xxh128_digest(b" ".join(words))))
                 if found:
-                    out = pd.DataFrame(found, columns=["doc_id", "line", "start", "length", "n_words", "digest"])
+                    out = pd.DataFrame(found, columns=["none", "id", "text_key", "line", "start", "length", "n_words", "digest"])
                     out["bands"] = list(band_keys(np.array(hashes, np.uint64), np.array(starts), bands, rows).view(np.int64))
                     yield out
 
-    schema = "doc_id bigint, line int, start int, length int, n_words int, digest binary"
-    texts = docs.select("doc_id", "text").filter(F.length("text") >= 2 * least_words - 1)
+    schema = "none boolean, id bigint, text_key bigint, line int, start int, length int, n_words int, digest binary"
+    name = F.col("doc_id").isNull().alias("none"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text_key")
+    texts = docs.select(*name, "text").filter(F.length("text") >= 2 * least_words - 1)
     seen = cut_lineage(texts.mapInPandas(_gather(sketch), schema + ", bands array<bigint>"))
     distinct = seen.groupBy("digest").agg(F.first("bands").alias("bands"), F.count(F.lit(1)).alias("n"))
     members = distinct.select("digest", F.posexplode("bands").alias("band", "key"))
@@ -157,11 +164,15 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, shingle: int = 5,
     reached = connected_components(links).withColumnRenamed("node", "digest")
     repeated = distinct.select("digest", "n").join(reached, "digest", "left").filter("n > 1 or root is not null")
     rooted = cut_lineage(seen.drop("bands").join(repeated.select("digest", F.coalesce("root", "digest").alias("root")), "digest"))
-    place = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id"), F.col("line"))
+    place = F.struct("none", "id", "line")
     groups = rooted.groupBy("root").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("group_size"))
-    return rooted.join(groups, "root").select(
-        "doc_id", "line", "start", "length", "n_words",
-        F.col("first.doc_id").alias("first_doc_id"), "group_size", (place != F.col("first")).alias("removed"),
+    near = rooted.join(groups, "root").select(
+        "none", "id", "text_key", "line", "start", (F.col("start") + F.col("length")).alias("stop"), F.lit(-1).alias("word"), "n_words",
+        F.col("first.none").alias("first_none"), F.col("first.id").alias("first_id"), "group_size", (place != F.col("first")).alias("removed"),
+    )
+    return repeated_runs(texts, least_words, near).select(
+        F.when(~F.col("none"), F.col("id")).alias("doc_id"), "line", "start", (F.col("stop") - F.col("start")).alias("length"), "n_words",
+        F.when(~F.col("first_none"), F.col("first_id")).alias("first_doc_id"), "group_size", "removed",
     )
 
 

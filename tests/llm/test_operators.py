@@ -159,6 +159,23 @@ def test_repeated_passages(spark, none):
     assert passages.repeated_passages(none).count() == 0
 
 
+def test_repeated_runs_across_and_within_lines(spark):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(100_000)]
+    shared = rng.sample(words, 51)
+
+    def other(n):
+        return " ".join(rng.sample(words, n))
+
+    whole = " ".join(shared)
+    broken = " ".join(shared[:20]) + "\n" + " ".join(shared[20:]).upper()
+    rows = [(1, f"é {other(70)} {whole} {other(80)}"), (2, f"{other(9)}\n{other(30)} {broken} {other(5)}"), (3, f"{other(60)} {' '.join(shared[:49])} {other(60)}"), (4, "go " * 70)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r["doc_id"], r["line"], r["n_words"], r["first_doc_id"], r["group_size"], r["removed"]) for r in found} == {(1, 0, 51, 1, 2, False), (2, 1, 51, 1, 2, True)}
+    texts = dict(rows)
+    assert sorted(texts[r["doc_id"]][r["start"] : r["start"] + r["length"]] for r in found) == sorted([whole, broken])
+
+
 def test_languages(spark, none):
     # Made-up languages that differ in their letters.
     rng = random.Random(4)

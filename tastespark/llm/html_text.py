@@ -24,7 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Tags whose content is never text.
-SILENT = "script style template noscript svg math iframe object canvas head"
+SILENT = "script style template noscript svg math iframe object canvas"
+#: Tags with content that can stand in a head, and tags without.
+HEAD_FULL = "script style template noscript noframes title"
+HEAD_VOID = "base basefont bgsound link meta"
 #: Tags that begin a new block.
 BLOCK = frozenset(
     "address article aside blockquote body button caption dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -35,9 +38,19 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: An open tag of the key ends at a tag of the value.
 ENDS = {"p": BLOCK, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
 
+NAME_END = r"(?=[\s/>])"
+ATTRIBUTES = r"(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+"
+COMMENT = r"<!--.*?(?:-->|\Z)"
+#: A head ends at its closing tag, or before the first text or tag that can't stand in it.
+HEAD = (
+    rf"<head{NAME_END}[^>]*>(?:\s++|{COMMENT}|"
+    + "|".join(rf"<{tag}{NAME_END}[^>]*>.*?(?:</{tag}\s*>|\Z)" for tag in HEAD_FULL.split())
+    + rf"|<(?:{HEAD_VOID.replace(' ', '|')}){NAME_END}(?:{ATTRIBUTES}(?:>|\Z)|[^>]*>)|<[!?][^>]*>|</(?!(?:head|body|html|br)\b)[^>]*>)*+(?:</head\s*>)?"
+)
 TOKENS = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT.replace(' ', '|')})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)|<[/!?a-z][^>]*(?:>|\Z)",
+    rf"{COMMENT}|{HEAD}|<(?:svg|math){NAME_END}{ATTRIBUTES}(?<=/)>"
+    rf"|<({SILENT.replace(' ', '|')}){NAME_END}[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*)({ATTRIBUTES})(?:>|\Z)|<[/!?a-z][^>]*(?:>|\Z)",
     re.S | re.I,
 ).finditer
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I).finditer

@@ -227,6 +227,17 @@ def test_main_text(spark):
     assert found == {1: f"{first} Second paragraph of the article, also with words.", 2: "", 3: "", 4: first}
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><script>'<p>no</p>'</script><meta content='>'><body><p>One</p><p>Two</p>",
+    "<head><!-- <p> --><link href=a></link><style>p > a {}</style><p>One</p><p>Two</p>",
+    "<head><title>T</title></head><p>One <svg viewBox='0 > 1'/></p><math/><p>Two</p><svg><text>no</text></svg>",
+    "<p><svg-icon name=a></svg-icon>One</p><object-list><p>Two</p></object-list><svg\nid=a><text>no</text></svg>",
+    "<header>One</header><head-line><p>Two</p></head-line>",
+])
+def test_only_silent_content_is_dropped(page):
+    assert [b.text for b in html_text.blocks(page)] == ["One", "Two"]
+
+
 def test_block_labels_on_unseen_layouts():
     rng = random.Random(77)
     pages = [html_text.training_page(rng) for _ in range(200)]

@@ -85,7 +85,11 @@ def chunk_ends(tokenizer: Tokenizer, text: str, chunk: int, overlap: int) -> dic
     found = tokenizer.split(text)
     places = np.concatenate(([0], np.cumsum([len(p) for p in found], dtype=np.int64)))
     stop = min(np.searchsorted(places, chunk), len(found))
-    inner = slice(min(np.searchsorted(places, overlap, "right"), stop), stop)
+    start = min(np.searchsorted(places, overlap, "right"), stop)
+    # White space is split by what follows it, so the joined pre-tokens must not end in it.
+    while stop > start and found[stop - 1][-1].isspace():
+        stop -= 1
+    inner = slice(start, stop)
     # Only near the ends must the ids of each pre-token be told apart.
     pieces = [*found[: inner.start], "".join(found[inner]), *found[inner.stop :]]
     edges = np.concatenate((places[: inner.start + 1], places[inner.stop :]))

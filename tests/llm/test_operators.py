@@ -55,6 +55,15 @@ def test_tokens_match_tiktoken_whatever_the_chunks(spark, docs):
     assert all(tokenizer.decode(ids) == (r[1] or "").encode() for r in made_up()[:9] for i, ids in want if i == r[0] != 7)
 
 
+def test_blank_line_before_a_chunk_boundary():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        tokenizer = bpe.Tokenizer(file.read())
+    for blank in ("\n\n", "\n \n", " " * 9):
+        text = ("word " * bpe.CHUNK)[: bpe.CHUNK - len(blank) - 1] + "." + blank + "foo bar " * 9000
+        pieces = [text[at : at + bpe.CHUNK + bpe.OVERLAP] for at in range(0, len(text), bpe.CHUNK)]
+        assert bpe.stitch([bpe.chunk_ends(tokenizer, p, bpe.CHUNK, bpe.OVERLAP) for p in pieces]) == tokenizer.encode(text)
+
+
 def test_quality_measures(docs, none):
     want = Counter()
     for r in made_up():

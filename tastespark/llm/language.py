@@ -135,8 +135,13 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 
 def known_language_only(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """``docs`` without texts of no determinable language: no letters, or a score below ``least``."""
+    """``docs`` without texts of no determinable language: no letters, or a score below ``least``.
+
+    If no row has both a language and a text, there are no scores, and only texts without a letter go.
+    """
     model = train_language_model(docs)
+    if model is None:
+        return docs.filter(whole("text").rlike(r"\p{L}"))
     packed = docs.select(F.struct("*").alias("doc"), whole("text").alias("_text"))
     scored = packed.select("doc", language_of(F.col("_text"), model, docs.sparkSession).alias("p"))
     return scored.filter((F.col("p.lang_pred") != UNDETERMINED) & (F.col("p.score") >= least)).select("doc.*")

@@ -197,6 +197,12 @@ def test_languages(spark, none):
     assert language.identify_languages(none).count() == 0
 
 
+def test_unlabelled_texts_with_letters_stay(spark):
+    rows = [(1, "some text", None), (2, "12 34", None), (3, None, "en"), (4, "été", None), (5, "", None)]
+    kept = language.known_language_only(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r["doc_id"] for r in kept} == {1, 4}
+
+
 def test_toxic_clauses():
     lexicon = toxicity.Lexicon(stems={"zor": 5.0})
 

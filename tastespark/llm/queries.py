@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastespark.llm import bpe, exact_dedup, html_text, language, mixing, passages, quality, sharding, simhash, toxicity
+from tastespark.llm import bpe, exact_dedup, html_text, jaccard, language, mixing, passages, quality, sharding, simhash, toxicity
 from tastespark.sources.tables import read_table
 
 
@@ -60,3 +60,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document with those that share four fifths of its five-word shingles."""
+    return jaccard.near_duplicates(read_table(spark, data_dir, "documents"))

@@ -60,10 +60,10 @@ def shingle_set(text: str | None, size: int = 5) -> np.ndarray:
 def _outlines(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """One row per document: set size, a 128-bit digest of the set and its hashes in one range.
 
-    The range is the same for all documents.  ``low`` holds about twice as many
-    hashes as may be missing in a similar text.
+    The range is the same for all documents.  ``low`` holds about half as many
+    hashes again as may be missing in a similar text.
     """
-    share = min(1.0, 2 * (100 - percent) / 100)
+    share = min(1.0, 1.5 * (100 - percent) / 100)
     top = int(share * 2**64) - 2**63
 
     def outline(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -116,12 +116,12 @@ def _rare_first(docs: DataFrame, keys: DataFrame, size: int) -> DataFrame:
             yield pd.Series([shingle_set(t, size) for t in texts])
 
     texts = docs.select(*row_key(), "text").join(listed, same).select("node", hashes("text").alias("found"))
-    sets = cut_lineage(texts.dropDuplicates(["node"]))
-    spread = sets.select("node", F.explode("found").alias("value"))
+    spread = cut_lineage(texts).select("node", F.explode("found").alias("value"))
     common = spread.groupBy("value").agg(F.count("node").alias("df")).filter("df > 1")
-    ordered = F.sort_array(F.collect_list(F.struct("df", "value")))["value"]
+    # A row that is there twice gives its hashes twice; the set takes them once.
+    ordered = F.sort_array(F.collect_set(F.struct("df", "value")))["value"]
     shared = spread.join(common, "value").groupBy("node").agg(ordered.alias("shared"))
-    return cut_lineage(sets.select("node", F.size("found").cast("long").alias("n")).join(shared, "node"))
+    return cut_lineage(keys.select("node", "n").join(shared, "node"))
 
 
 def _prefix_rows(sets: DataFrame, percent: int) -> DataFrame:
@@ -212,7 +212,7 @@ def similar_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
         if groups is not None:
             now = rows.join(groups, "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
         waiting = _comparisons(now)
-        last = waiting <= FEW * size or (before is not None and 2 * waiting > before)
+        last = waiting == 0 or (turn > 0 and (waiting <= FEW * size or 2 * waiting > before))
         pairs = _crossing_pairs(now, percent) if last else _hub_pairs(now, turn, percent)
         if tested:
             pairs = pairs.join(reduce(DataFrame.unionByName, tested), ["node", "other"], "left_anti")

@@ -7,7 +7,6 @@ from tastespark.functions.columns import (
     date_code,
     is_long_digits,
     parse_iso_date,
-    ratio_or_zero,
 )
 from tastespark.functions.hashing import plane_weight
 
@@ -19,5 +18,4 @@ __all__ = [
     "is_long_digits",
     "parse_iso_date",
     "plane_weight",
-    "ratio_or_zero",
 ]

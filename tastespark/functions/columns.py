@@ -32,8 +32,3 @@ def parse_iso_date(c: Column) -> Column:
 def date_code(d: Column) -> Column:
     """Fold a date into one number: day + 32 * month + 1000 * year."""
     return (F.dayofmonth(d) + 32 * F.month(d) + 1000 * F.year(d)).cast("double")
-
-
-def ratio_or_zero(num: Column, den: Column) -> Column:
-    """``num / den``, or 0.0 when the denominator is 0 (or null)."""
-    return F.when(den != 0, num / den).otherwise(F.lit(0.0))

@@ -28,30 +28,27 @@ HEADER_PREFIX = "user_id"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files into ``(file, line_no, line)`` rows.
+    """``(file, line)`` rows of the text files under ``path``, of any size.
 
-    ``line_no`` is 1-based within each file.  Files are read whole
-    (``wholetext``) so that numbering is exact; each file is one task, which
-    suits exports written as many moderately sized part files.
+    A line ends at a line feed, a carriage return, or a carriage return with
+    line feed; line ends are not part of the line.  Spark splits large files
+    over tasks, and a line belongs to the split in which it begins, so the
+    rows do not depend on how a file is divided.  ``file`` is the name without
+    the folder.
     """
-    raw = spark.read.text(path, wholetext=True)
-    # A final newline ends the last line rather than starting an empty one.
-    body = F.regexp_replace(F.col("value"), "\n\\z", "")
-    return raw.select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file"),
-        F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"),
-    ).select("file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    # Spark gives the name as in an address, with some characters escaped.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return spark.read.text(path).select(name.alias("file"), F.col("value").alias("line"))
 
 
-def read_lines_split(spark: SparkSession, path: str) -> DataFrame:
-    """``(file, line_no, line)`` rows of text files of any size.
+def parse_exports(lines: DataFrame) -> DataFrame:
+    """``(file, user_id, recipe_id, rated_on, rating)`` of the valid lines of both layouts.
 
-    Files are split over tasks, so ``line_no`` is not known and stays null.
+    The fields that both layouts share stand in the same places, so one check
+    fits them all; later fields are ignored.
     """
-    name = F.element_at(F.split(F.input_file_name(), "/"), -1)
-    return spark.read.text(path, lineSep="\n").select(
-        name.alias("file"), F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line")
-    )
+    numbered = lines.select("file", F.lit(None).cast("bigint").alias("line_no"), "line")
+    return parse_short_lines(numbered).drop("line_no")
 
 
 def _fields(line: Column) -> Column:

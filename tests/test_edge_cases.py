@@ -56,13 +56,6 @@ def test_indexed_layout_takes_field_five(spark):
     assert reasons == {3: "bad_index", 4: "bad_index"}
 
 
-def test_read_lines_numbers_lines_per_file(spark, tmp_path):
-    # Made-up export lines for the test.
-    (tmp_path / "interactions_raw-a.csv").write_text("user_id,recipe_id,date,rating,review\n1,2,2023-01-01,5,ok\n")
-    got = ln.read_lines(spark, str(tmp_path)).filter(F.col("line") != "").collect()
-    assert [(r["file"], r["line_no"]) for r in got] == [("interactions_raw-a.csv", 1), ("interactions_raw-a.csv", 2)]
-
-
 def test_nutrition_parsing(spark):
     df = spark.createDataFrame(
         [(1, "[1, 2, 3, 4, 5, 6, 7]"), (2, "[1, 2, 3, 4, 5, 6]"), (3, "[]"), (4, None),

@@ -13,7 +13,6 @@ from tastespark.operators import ratings as rt
 from tastespark.operators import similarity as sim
 from tastespark.plans import incremental_jobs, lsh_jobs
 from tastespark.plans.recommend import recommend
-from tastespark.sources.lines import parse_short_lines, read_lines_split
 from tastespark.sources.matrix import matrix_to_ratings
 from tastespark.streaming import jobs as sj
 from tests.compare import diff
@@ -82,15 +81,6 @@ def test_matrix_blocks(spark):
     assert sorted(rows(matrix_to_ratings(m, offset_col="before"))) == [(1, 1, 5.0), (1, 4, 3.0)]
 
 
-def test_split_reader(spark):
-    folder = tempfile.mkdtemp(prefix="lines-")
-    with open(os.path.join(folder, "interactions_raw-0.csv"), "w", newline="") as file:
-        file.write("user_id,recipe_id,date,rating,review\n1,2,2010-01-01,5,good\n1,3,2010-01-01,4\r\n")
-    lines = read_lines_split(spark, folder)
-    assert lines.count() == 3
-    assert parse_short_lines(lines).count() == 1
-
-
 def interactions(spark, data):
     # Made-up reviews.
     df = spark.createDataFrame([(u, i, "2010-05-01", r, None) for u, i, r in data], "user_id bigint, recipe_id bigint, rated_on string, rating int, review string")

@@ -7,17 +7,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastespark.functions.storage import cut_lineage
 from tastespark.operators import evaluate as ev
 from tastespark.operators import lsh
 from tastespark.operators import predict as pr
+from tastespark.operators import profiles as pf
 from tastespark.operators import ratings as rt
 from tastespark.operators.ratings import ITEM, USER
 from tastespark.operators.similarity import co_rated_pairs, pair_cosine, vector_entries
-from tastespark.plans.common import indexed_line_ratings, ratings
+from tastespark.operators.skew import salted_join
+from tastespark.plans.common import indexed_line_ratings, nutrition, ratings
 
 PLANE_COUNTS = (5, 10, 15, 20, 25, 30)
 BAND_COUNTS = (1, 2, 4)
@@ -92,6 +96,47 @@ def candidate_item_cosine(spark: SparkSession, data_dir: str, n_planes: int = 20
     return pruned_cosine(ratings(spark, data_dir), False, n_planes, n_bands, seed)
 
 
+def lsh_candidate_first_cosine(spark: SparkSession, data_dir: str, n_planes: int = 20, n_bands: int = 1,
+                               seed: int = 42) -> DataFrame:
+    """The same rows as ``candidate_item_cosine``, scored from the list of candidate pairs.
+
+    Shows what listing the candidates first costs against pruning co-rated
+    pairs.  Each pair starts from the recipe with fewer ratings, so a popular
+    recipe's ratings are looked up and never copied to all its candidates.
+    """
+    lsh.band_layout(n_planes, n_bands)
+    entries = cut_lineage(_raw_entries(ratings(spark, data_dir)))
+    packed = _packed(entries, n_planes, seed)
+    sizes = entries.groupBy(ITEM).agg(F.count("value").alias("n"))
+    named = packed.join(sizes, ITEM).select(F.struct("n", ITEM).alias("item"), "signs")
+    pairs = lsh.lsh_candidates(named, n_planes, n_bands, item="item").select(
+        F.col(f"item_a.{ITEM}").alias("rare"), F.col(f"item_b.{ITEM}").alias("other")
+    )
+    left = entries.select(USER, F.col(ITEM).alias("rare"), F.col("value").alias("value_a"), F.col("norm").alias("norm_a"))
+    right = entries.select(USER, F.col(ITEM).alias("other"), F.col("value").alias("value_b"), F.col("norm").alias("norm_b"))
+    shared = salted_join(pairs, left, ["rare"], spread_cols=["other"]).join(right, [USER, "other"])
+    ordered = shared.withColumn("item_a", F.least("rare", "other")).withColumn("item_b", F.greatest("rare", "other"))
+    return pair_cosine(ordered).select("item_a", "item_b", "sim")
+
+
+def profile_candidate_counts(spark: SparkSession, data_dir: str, n_planes: int = 20, n_bands: int = 1,
+                             seed: int = 42) -> DataFrame:
+    """Per user and content profile: how many pairs of the user's recipes pruning leaves to compare."""
+    lsh.band_layout(n_planes, n_bands)
+    r = indexed_line_ratings(spark, data_dir, ITEM)
+    profiles = {
+        "date": (pf.date_vectors(r), ["rating", "date"]),
+        "nutrition": (pf.nutrition_vectors(r, nutrition(spark, data_dir)), ["rating", *pf.FEATURE_DIMS]),
+    }
+    signed = [
+        vectors.select(USER, F.lit(name).alias("profile"), lsh.vector_signs(F.col("vec"), dims, n_planes, seed).alias("signs"))
+        for name, (vectors, dims) in profiles.items()
+    ]
+    return lsh.candidate_counts_within(reduce(DataFrame.unionByName, signed), [USER, "profile"], n_planes, n_bands).withColumnRenamed(
+        "n_items", "n_recipes"
+    )
+
+
 def signature_similarity(spark: SparkSession, data_dir: str, n_planes: int = 20, n_bands: int = 1,
                          seed: int = 42) -> DataFrame:
     """Cosine of the two sign signatures of every candidate pair."""

@@ -99,11 +99,12 @@ def _with_possible_partner(outlines: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _rare_first(docs: DataFrame, keys: DataFrame, size: int) -> DataFrame:
+def _rare_first(docs: DataFrame, keys: DataFrame, size: int, percent: int) -> DataFrame:
     """``node, n, shared``: the hashes that other nodes have too, rarest first.
 
     Frequencies are counted over all ``keys``.  Hashes of one node alone come
     before the others in the order; their number is ``n - size(shared)``.
+    Nodes that share too little to have a similar one are left out.
     """
     listed = keys.select("node", F.col("_id").alias("_key_id"), F.col("_hash").alias("_key_hash"))
     if listed.count() <= BROADCAST_ROWS:
@@ -121,7 +122,7 @@ def _rare_first(docs: DataFrame, keys: DataFrame, size: int) -> DataFrame:
     # A row that is there twice gives its hashes twice; the set takes them once.
     ordered = F.sort_array(F.collect_set(F.struct("df", "value")))["value"]
     shared = spread.join(common, "value").groupBy("node").agg(ordered.alias("shared"))
-    return cut_lineage(keys.select("node", "n").join(shared, "node"))
+    return cut_lineage(keys.select("node", "n").join(shared, "node").filter(100 * F.size("shared") >= percent * F.col("n")))
 
 
 def _prefix_rows(sets: DataFrame, percent: int) -> DataFrame:
@@ -240,7 +241,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     outlines = _outlines(docs, size, percent)
     keys = cut_lineage(_with_possible_partner(outlines, percent))
-    groups = similar_sets(_rare_first(docs, keys, size), percent)
+    groups = similar_sets(_rare_first(docs, keys, size, percent), percent)
     same = ["d1", "d2"]
     sets = outlines.filter("n > 0").groupBy(*same).agg(F.min("row").alias("node"), F.min("doc_id").alias("least"))
     rooted = cut_lineage(sets.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))

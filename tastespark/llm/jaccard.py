@@ -38,6 +38,16 @@ CLASSES = 8
 FEW = 4
 
 
+#: Documents whose shingles are held at once.
+DOCUMENTS = 500
+
+
+def _few_at_once(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for at in range(0, len(batch), DOCUMENTS):
+            yield batch.iloc[at : at + DOCUMENTS]
+
+
 def shingle_set(text: str | None, size: int = 5) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the shingles of ``size`` words.
 
@@ -67,11 +77,11 @@ def _outlines(docs: DataFrame, size: int, percent: int) -> DataFrame:
     top = int(share * 2**64) - 2**63
 
     def outline(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [shingle_set(t, size) for t in batch.pop("text")]
+        for batch in _few_at_once(batches):
+            found = [shingle_set(t, size) for t in batch["text"]]
             digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(s.tobytes()) for s in found), np.int64).reshape(-1, 2)
             low = [s if share == 1 else s[: np.searchsorted(s, top)] for s in found]
-            yield batch.assign(n=[len(s) for s in found], d1=digests[:, 0], d2=digests[:, 1], low=low)
+            yield batch.drop(columns="text").assign(n=[len(s) for s in found], d1=digests[:, 0], d2=digests[:, 1], low=low)
 
     rows = docs.select("doc_id", *row_key(), "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -111,12 +121,11 @@ def _rare_first(docs: DataFrame, keys: DataFrame, size: int, percent: int) -> Da
         listed = F.broadcast(listed)
     same = F.col("_id").eqNullSafe(F.col("_key_id")) & (F.col("_hash") == F.col("_key_hash"))
 
-    @F.pandas_udf("array<long>")
-    def hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([shingle_set(t, size) for t in texts])
+    def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in _few_at_once(batches):
+            yield pd.DataFrame({"node": batch["node"], "found": [shingle_set(t, size) for t in batch["text"]]})
 
-    texts = docs.select(*row_key(), "text").join(listed, same).select("node", hashes("text").alias("found"))
+    texts = docs.select(*row_key(), "text").join(listed, same).select("node", "text").mapInPandas(hashes, "node long, found array<long>")
     spread = cut_lineage(texts).select("node", F.explode("found").alias("value"))
     common = spread.groupBy("value").agg(F.count("node").alias("df")).filter("df > 1")
     # A row that is there twice gives its hashes twice; the set takes them once.

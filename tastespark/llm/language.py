@@ -55,9 +55,11 @@ def train_language_model(labelled: DataFrame, per_language: int = 2000) -> Langu
 
     Each language gives at most about ``per_language`` documents, those with
     the smallest hash of the id; more do not change the model noticeably.
-    Rows without a language or text are left out.  None if no row is left.
+    Rows without a language or text teach nothing.  None if no row is left.
+    The model is the same however the rows are partitioned.
     """
-    known = labelled.select("doc_id", "text", "lang").filter("lang is not null and text is not null")
+    known = labelled.filter("lang is not null")
+    # Without the texts, so that this pass reads two narrow columns.
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
         return None
@@ -72,15 +74,19 @@ def train_language_model(labelled: DataFrame, per_language: int = 2000) -> Langu
         for rows in batches:
             for text, lang in zip(rows["text"], rows["lang"]):
                 counts[order[lang]] += np.bincount(gram_buckets(text).ravel(), minlength=width)
-        seen = np.flatnonzero(counts.any(axis=1))
-        if len(seen):
-            yield pd.DataFrame({"language": seen, "counts": [counts[i].tobytes() for i in seen]})
+        language, bucket = counts.nonzero()
+        if len(language):
+            yield pd.DataFrame({"language": language, "bucket": bucket, "n": counts[language, bucket]})
 
-    # As many tasks as the bounded sample needs, so the driver adds up few count vectors.
-    sample = known.filter(ticket < shares[F.col("lang")]).select("text", "lang").coalesce(8)
+    # Every task counts its part of the sample; the sums have one row per language and bucket at most.
+    sample = known.filter(ticket < shares[F.col("lang")]).filter("text is not null").select("text", "lang")
+    summed = sample.mapInPandas(count, "language int, bucket int, n bigint").groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(languages), width))
-    for row in sample.mapInPandas(count, "language int, counts binary").toLocalIterator():
-        counts[row["language"]] += np.frombuffer(row["counts"], np.int64)
+    counts[summed["language"].to_numpy(), summed["bucket"].to_numpy()] = summed["n"].to_numpy()
+    learnt = counts.any(axis=1)
+    if not learnt.any():
+        return None
+    languages, counts = [x for x, kept in zip(languages, learnt) if kept], counts[learnt]
     probs = (counts + 0.5).reshape(len(languages), len(LENGTHS), BUCKETS)
     logs = np.log(probs / probs.sum(axis=2, keepdims=True)).reshape(len(languages), width)
     prior = np.array([sizes[x] for x in languages], float)

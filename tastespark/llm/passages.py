@@ -4,7 +4,7 @@ Runs of many words that repeat verbatim are found wherever they begin and
 however their lines break.  For near repeats, lines of many words are
 sketched by MinHash.  Those that share a band of their sketch are compared by
 the exact Jaccard similarity of their word shingles; linked lines form groups,
-of which one occurrence stays.
+which stay in one document.
 """
 
 from __future__ import annotations
@@ -96,18 +96,19 @@ def link_similar(sets: list[frozenset], similarity: float) -> list[tuple[int, in
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
-    """Every occurrence of a passage that repeats in ``docs``.
+    """Every occurrence of a passage that more than one document of ``docs`` holds.
 
     A passage is a run of ``least_words`` words or more that repeats verbatim,
     across lines or within them, or a line of as many words that repeats nearly.
     Columns: ``doc_id``, ``line`` (from 0) where it begins, ``start`` and
-    ``length`` in characters, ``n_words``, ``first_doc_id`` (the document whose
-    occurrence stays), ``group_size`` (occurrences; the most of any part) and
+    ``length`` in characters, ``n_words``, ``first_doc_id`` (the document that
+    keeps it), ``group_size`` (occurrences; the most of any part) and
     ``removed``.  Case of A-Z and white space don't matter.  Passages of one
     document may overlap if their first occurrences are in different documents.
-    The first occurrence by document and place stays; null ids come last, and
-    rows that repeat an id and text stay together.  Null and short texts have
-    no passage; documents without a repeated one have no row.
+    The first document keeps all its occurrences, and the others lose theirs;
+    null ids come last, and rows that repeat an id and text are one document.
+    What only one document repeats is left alone.  Null and short texts have no
+    passage; documents without a shared one have no row.
     """
     bands, rows = tune_bands(similarity)
 
@@ -164,11 +165,13 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, shingle: int = 5,
     reached = connected_components(links).withColumnRenamed("node", "digest")
     repeated = distinct.select("digest", "n").join(reached, "digest", "left").filter("n > 1 or root is not null")
     rooted = cut_lineage(seen.drop("bands").join(repeated.select("digest", F.coalesce("root", "digest").alias("root")), "digest"))
-    place = F.struct("none", "id", "line")
-    groups = rooted.groupBy("root").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("group_size"))
+    document = F.struct("none", "id", "text_key")
+    groups = rooted.groupBy("root").agg(
+        F.min(document).alias("first"), F.max(document).alias("last"), F.count(F.lit(1)).alias("group_size")
+    ).filter("first != last")
     near = rooted.join(groups, "root").select(
         "none", "id", "text_key", "line", "start", (F.col("start") + F.col("length")).alias("stop"), F.lit(-1).alias("word"), "n_words",
-        F.col("first.none").alias("first_none"), F.col("first.id").alias("first_id"), "group_size", (place != F.col("first")).alias("removed"),
+        F.col("first.none").alias("first_none"), F.col("first.id").alias("first_id"), "group_size", (document != F.col("first")).alias("removed"),
     )
     return repeated_runs(texts, least_words, near).select(
         F.when(~F.col("none"), F.col("id")).alias("doc_id"), "line", "start", (F.col("stop") - F.col("start")).alias("length"), "n_words",

@@ -1,4 +1,4 @@
-"""Runs of words that occur more than once in a corpus, wherever their lines break.
+"""Runs of words that several documents of a corpus hold, wherever their lines break.
 
 Every window of ``least`` words has an anchor: the half-window with the lowest
 hash in it.  Equal windows have equal anchors, so windows are brought together
@@ -132,11 +132,13 @@ def compare_windows(rows: pd.DataFrame, least: int) -> pd.DataFrame:
     group[order] = np.cumsum(new) - 1
     first = order[new][group]
     doc, apart = doc_of[owner], word - word[first]
-    removed = (doc != doc[first]) | (apart >= least)
+    # Only what other documents repeat counts, and only they lose it.
+    removed = doc != doc[first]
+    across = np.bincount(group, removed)[group] > 0
     # Windows that overlap the first one in the same text are no repeat; the same place in a repeated row is.
-    others = removed | ((apart == 0) & (first != np.arange(len(first))))
+    others = removed | (apart >= least) | ((apart == 0) & (first != np.arange(len(first))))
     sizes = 1 + np.bincount(group, others).astype(np.int64)[group]
-    kept = np.flatnonzero((sizes > 1) & (others | (first == np.arange(len(first)))))
+    kept = np.flatnonzero(across & (others | (first == np.arange(len(first)))))
     if not len(kept):
         return pd.DataFrame(columns=NAMES)
     place = _unpacked(rows["places"], counts)
@@ -185,7 +187,7 @@ def join_spans(rows: pd.DataFrame, least: int) -> pd.DataFrame:
 
 
 def repeated_runs(texts: DataFrame, least: int, more: DataFrame | None = None) -> DataFrame:
-    """Longest runs of ``least`` words or more that repeat in ``texts (none, id, text_key, text)``.
+    """Longest runs of ``least`` words or more that several ``texts (none, id, text_key, text)`` hold.
 
     ``more`` are further spans in the same columns, with ``word`` -1.
     """

@@ -185,6 +185,49 @@ def test_repeated_runs_across_and_within_lines(spark):
     assert sorted(texts[r["doc_id"]][r["start"] : r["start"] + r["length"]] for r in found) == sorted([whole, broken])
 
 
+def test_repeats_within_one_document_stay(spark):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(100_000)]
+    verse, shared = " ".join(rng.sample(words, 60)), " ".join(rng.sample(words, 55))
+    between = [" ".join(rng.sample(words, 20)) for _ in range(4)]
+    rows = [(1, f"{verse}\n{between[0]}\n{verse}"), (2, f"{shared}\n{between[1]}\n{shared}"), (3, f"{between[2]} {shared}\n{between[3]}"), (1, f"{verse}\n{between[0]}\n{verse}")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r["doc_id"], r["line"], r["removed"]) for r in found) == [(2, 0, False), (2, 2, False), (3, 0, True)]
+
+
+def test_shared_words_equal_brute_force(spark):
+    # Made-up texts that share, shift and repeat stretches of various lengths.
+    rng = random.Random(12)
+    pool = [f"w{i}" for i in range(5000)]
+    parts = [rng.sample(pool, k) for k in (12, 30, 49, 50, 51, 80, 140)]
+    texts = [[w for part in rng.choices(parts, k=4) for w in (*part, *rng.sample(pool, rng.choice([0, 1, 9])))] for _ in range(12)]
+    texts += [rng.sample(pool, 200), ["go"] * 120, ["go"] * 70, []]
+    rows = [(i, " ".join(w + rng.choice(["", "", "\n"]) for w in words)) for i, words in enumerate(texts)]
+    holders = defaultdict(set)
+    for i, words in enumerate(texts):
+        for at in range(len(words) - 49):
+            holders[tuple(words[at : at + 50])].add(i)
+    want = {
+        (i, at + k) for i, words in enumerate(texts) for at in range(len(words) - 49)
+        if min(holders[tuple(words[at : at + 50])]) < i for k in range(50)
+    }
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"), similarity=1.0)
+    got = set()
+    for r in found.filter("removed").collect():
+        before = len(WORDS(rows[r["doc_id"]][1][: r["start"]]))
+        got |= {(r["doc_id"], before + k) for k in range(r["n_words"])}
+    assert want and got == want
+
+
+def test_language_model_ignores_partitioning(spark):
+    rng = random.Random(6)
+    rows = [(i, "".join(rng.choices(("abcde ", "defgh ")[i % 2], k=90)), ("aa", "bb")[i % 2]) for i in range(200)] + [(200, None, "cc"), (201, "abc", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    one, many = (language.train_language_model(table.repartition(n), per_language=40) for n in (1, 9))
+    assert one.languages == many.languages == ["aa", "bb"]
+    assert (one.log_probs == many.log_probs).all() and (one.log_prior == many.log_prior).all()
+
+
 def test_languages(spark, none):
     # Made-up languages that differ in their letters.
     rng = random.Random(4)

@@ -130,7 +130,8 @@ def features(found: list[Block]) -> np.ndarray:
     for i, block in enumerate(found):
         words = np.fromiter(map(zlib.crc32, block.text.encode().split(b" ")), np.uint32)
         out[i, :PATH] = _path_vector(block.path)
-        out[i, PATH : PATH + WORD] = np.bincount(words % WORD, minlength=WORD) / math.sqrt(len(words)) / 3
+        # No word weighs more than in a text of its own, however often it is repeated.
+        out[i, PATH : PATH + WORD] = np.minimum(1, np.bincount(words % WORD, minlength=WORD) / math.sqrt(len(words))) / 3
         stops = block.text.count(".") + block.text.count(",")
         out[i, -MEASURES:] = math.log(len(words)) / 4, block.linked, min(1.0, stops / len(words) * 5), i == 0, (i + 1) / len(found)
     return out
@@ -139,7 +140,7 @@ def features(found: list[Block]) -> np.ndarray:
 class BlockLabeller:
     """Bidirectional LSTM with a logistic output for each block."""
 
-    def __init__(self, hidden: int = 12, seed: int = 5):
+    def __init__(self, hidden: int = 16, seed: int = 5):
         rng = np.random.default_rng(seed)
         self.hidden = hidden
         self.weights = {
@@ -250,14 +251,27 @@ def training_page(rng: random.Random) -> tuple[list[Block], list[bool]]:
 
     def sentence(least: int, most: int, small: bool = False) -> str:
         words = ["".join(rng.choices("abcdefghilmnoprstuvé", k=rng.randint(1, 9))) for _ in range(rng.randint(least, most))]
+        if rng.random() < 0.05:  # filler
+            words = rng.choices(words[:2], k=len(words))
         if small:
             words = [rng.choice(SMALL) if rng.random() < 0.4 else w for w in words]
         text = " ".join(w + rng.choice([".", ","]) * (rng.random() < 0.12) for w in words)
         return text.capitalize() + "." * (rng.random() < 0.7)
 
+    # Many pages name their parts by words that say nothing here: another language, a framework, or none at all.
+    foreign = rng.random() < 0.35
+    aliases: dict[str, list[str]] = {}
+
+    def unknown() -> str:
+        return "".join(rng.choices("abcdefghiklmnoprstuvwz", k=rng.randint(2, 10)))
+
     def names(markup: str) -> tuple[str, ...]:
         tag, _, rest = markup.partition(" ")
-        return (tag, *PARTS(rest))
+        if not foreign:
+            return (tag, *PARTS(rest), *[unknown() for _ in range(rng.choice([0, 0, 0, 1, 2]))])
+        if markup not in aliases:
+            aliases[markup] = [unknown() for _ in range(rng.choice([0, 1, 1, 2, 3]))]
+        return (tag, *aliases[markup])
 
     found: list[Block] = []
     labels: list[bool] = []
@@ -267,17 +281,19 @@ def training_page(rng: random.Random) -> tuple[list[Block], list[bool]]:
         listed = kind in ("menu", "share") or rng.random() < 0.25
         for _ in range(rng.randint(2, 8) if listed else rng.randint(1, 4)):
             inner = ("ul", "li") if listed and path[0] != "ul" else ("li",) if listed else rng.choice([(), (), ("p",), ("div",), ("h3",), ("span",)])
-            long = kind in ("comments", "sidebar", "advert", "notice", "footer")
-            text = sentence(1, 3, True) if listed else sentence(2, 60 if kind == "comments" else 25 if long else 8, rng.random() < 0.5)
-            found.append(Block(text, path + inner, float(listed or rng.random() < 0.2)))
+            long = kind in ("comments", "sidebar", "advert", "notice", "footer") and not foreign
+            text = sentence(1, 3, True) if listed else sentence(2, 60 if kind == "comments" else 25 if long else 8, foreign or rng.random() < 0.5)
+            found.append(Block(text, path + inner, float(listed or rng.random() < (0.6 if foreign else 0.2))))
             labels.append(False)
 
     body = ("html", "body")
     for _ in range(rng.randint(0, 2)):
         body += names(rng.choice(WRAPPERS.split("|")))
-    for kind in ("notice", "header", "menu", "advert", "form"):
-        if rng.random() < (0.75 if kind == "menu" else 0.35):
-            part(kind, body)
+    top = [kind for kind in ("notice", "header", "menu", "advert", "form") if rng.random() < (0.75 if kind == "menu" else 0.35)]
+    # Some pages, such as those of wikis, hold the article first and all else after it.
+    late = rng.random() < 0.2
+    for kind in [] if late else top:
+        part(kind, body)
     if rng.random() < 0.25:
         part("sidebar", body)
     main = body + names(rng.choice(MAIN.split("|")))
@@ -293,15 +309,18 @@ def training_page(rng: random.Random) -> tuple[list[Block], list[bool]]:
         if rng.random() < 0.06:
             part(rng.choice(["advert", "share", "sidebar", "form", "notice"]), main)
     for kind in ("share", "comments", "sidebar", "form", "advert"):
-        if rng.random() < 0.3:
+        # Without names, nothing tells a reader's comment from the article.
+        if rng.random() < 0.3 and not (foreign and kind == "comments"):
             part(kind, main if rng.random() < 0.3 else body)
+    for kind in top if late else []:
+        part(kind, body)
     if rng.random() < 0.85:
         part("footer", body)
     return found, labels
 
 
 @lru_cache(1)
-def trained_labeller(pages: int = 3000, rounds: int = 6, seed: int = 11) -> BlockLabeller:
+def trained_labeller(pages: int = 4000, rounds: int = 8, seed: int = 11) -> BlockLabeller:
     """The labeller after training on ``pages`` made-up pages; the same every time."""
     rng = random.Random(seed)
     made = [training_page(rng) for _ in range(pages)]

@@ -285,6 +285,49 @@ def test_main_text(spark):
     assert found == {1: f"{first} Second paragraph of the article, also with words.", 2: "", 3: "", 4: first}
 
 
+FACTS = [
+    "The river rises in the northern hills and flows for ninety miles to the sea. It was first mapped in 1820, when surveyors followed it upstream.",
+    "Several towns lie along its banks, and most of them grew from mills. Salmon returned in the nineties after the water had been cleaned.",
+]
+ANGABEN = [
+    "Der Fluss entspringt in den Bergen und fließt nach neunzig Meilen ins Meer. Er wurde 1820 zum ersten Mal vermessen.",
+    "An seinen Ufern liegen mehrere Städte, die meisten entstanden aus Mühlen. Seit das Wasser wieder sauber ist, gibt es auch Lachse.",
+]
+
+
+# Made-up pages in which class names are those of a wiki, German, generated, or absent.
+@pytest.mark.parametrize("page, text", [
+    (
+        "<body class='mediawiki ltr'><div id=mw-page-base></div><div id=content class=mw-body role=main><h1 id=firstHeading>River</h1>"
+        "<div id=bodyContent><div id=mw-content-text><div class=mw-parser-output><p>{0}</p><h2>Towns</h2><p>{1}</p></div></div></div></div>"
+        "<div id=mw-navigation><ul><li><a href=/>Main page</a></li><li><a href=/r>Random article</a></li><li><a href=/l>Log in</a></li></ul></div>"
+        "<div id=footer><ul><li><a href=/p>Privacy policy</a></li><li><a href=/t>Terms of use</a></li></ul></div>",
+        ["River", FACTS[0], "Towns", FACTS[1]],
+    ),
+    (
+        "<body><div class=kopfzeile><a href=/>Startseite</a></div><div class=menue><ul><li><a href=/a>Aktuelles</a></li><li><a href=/b>Kontakt</a></li>"
+        "<li><a href=/c>Über uns</a></li></ul></div><div class=inhalt><h1>Der Fluss</h1><p>{0}</p><p>{1}</p></div>"
+        "<div class=fusszeile><a href=/i>Impressum</a> <a href=/d>Datenschutz</a></div>",
+        ["Der Fluss", *ANGABEN],
+    ),
+    (
+        "<body><div id=root><div class=css-1x9f><ul class=css-77a><li><a href=/>Home</a></li><li><a href=/n>News</a></li><li><a href=/s>Sport</a></li></ul></div>"
+        "<div class=css-8zk2><h1 class=css-q1>River</h1><p class=css-p0>{0}</p><p class=css-p0>{1}</p></div>"
+        "<div class=css-f3>Copyright 2020. All rights reserved.</div></div>",
+        ["River", *FACTS],
+    ),
+    ("<body><div><a href=/>Home</a> <a href=/b>Contact</a></div><div><h1>River</h1><p>{0}</p><p>{1}</p></div><div><a href=/i>Privacy</a></div>", ["River", *FACTS]),
+])
+def test_main_text_under_unknown_names(page, text):
+    filled = page.format(*(ANGABEN if ANGABEN[0] in text else FACTS))
+    assert html_text.main_texts([filled], html_text.trained_labeller()) == [" ".join(text)]
+
+
+def test_main_text_of_an_empty_table(spark):
+    table = spark.createDataFrame([], "page_id long, url string, html string, text string")
+    assert html_text.extract_text(table).collect() == []
+
+
 @pytest.mark.parametrize("page", [
     "<html><head><title>T</title><script>'<p>no</p>'</script><meta content='>'><body><p>One</p><p>Two</p>",
     "<head><!-- <p> --><link href=a></link><style>p > a {}</style><p>One</p><p>Two</p>",

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tastespark.operators import lsh
@@ -96,6 +98,46 @@ def test_ratings_log_resumes(spark):
     assert incremental_jobs.RatingsLog(spark, root).snapshot().count() == 3
 
 
+def test_ratings_log_reads_few_folders(spark, monkeypatch):
+    # Made-up ratings, each batch with a new one and a changed one.
+    schema = "user_id bigint, recipe_id bigint, rated_on string, rating int, review string, logged_at timestamp"
+    batches = [
+        spark.createDataFrame([(k, 1, "2010-01-01", k % 5, "", dt.datetime(2010, 1, 1 + k)), (99, 1, "2010-01-01", k % 5, "", dt.datetime(2010, 1, 1 + k))], schema)
+        for k in range(7)
+    ]
+    root = tempfile.mkdtemp(prefix="log-")
+    log = incremental_jobs.RatingsLog(spark, root, whole_every=3)
+    for batch in batches[:5]:
+        log.merge(batch)
+        assert len(log.folders()) <= 3
+    # A whole table that is written but not listed when the job breaks off is not read.
+    monkeypatch.setattr(spark, "range", None)
+    with pytest.raises(TypeError):
+        log.merge(batches[5])
+    monkeypatch.undo()
+    again = incremental_jobs.RatingsLog(spark, root, whole_every=3)
+    assert (again.parts, again.merged) == (6, 3)
+    again.merge(batches[5])
+    again.merge(batches[6])
+    want = {(k, k % 5) for k in range(7)} | {(99, 6 % 5)}
+    assert {(r["user_id"], r["rating"]) for r in again.snapshot().collect()} == want
+    assert (again.parts, again.merged) == (7, 7) and len(again.folders()) == 1
+
+
+def test_replayed_batch_leaves_one_list_per_user(spark):
+    root = tempfile.mkdtemp(prefix="recs-")
+    schema = "user_id bigint, recipe_id bigint, rated_on string, rating int, review string, logged_at timestamp"
+    batch = spark.createDataFrame([(u, i, "2010-01-01", int(r), "", dt.datetime(2010, 1, 1)) for u, i, r in RATINGS], schema)
+    batch.write.parquet(f"{root}/in")
+    once = sj.recommendation_stream(spark, f"{root}/in", f"{root}/out", n=3).collect()
+    # The replay differs in the last digits, as sums in another order do.
+    written = spark.read.schema(sj.RECS_SCHEMA).parquet(f"{root}/out/recommendations")
+    moved = F.transform("top", lambda t: t.withField("prediction", t["prediction"] + 1e-13))
+    written.withColumn("top", moved).write.mode("append").parquet(f"{root}/out/recommendations")
+    again = sj.recommendation_stream(spark, f"{root}/in", f"{root}/out", n=3).collect()
+    assert once and sorted(r[:3] for r in again) == sorted(r[:3] for r in once)
+
+
 def test_recommendations_after_two_deliveries(spark):
     root = tempfile.mkdtemp(prefix="recs-")
     data = [(u, i, int(r)) for u, i, r in RATINGS]

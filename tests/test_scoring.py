@@ -22,5 +22,9 @@ def joins(df):
     return df._jdf.queryExecution().optimizedPlan().toString().count("Join ")
 
 
+def test_all_neighbours_without_joined_terms(tables):
+    assert joins(pr.predict_unrated(*tables)) == 0
+
+
 def test_nearest_neighbours_without_joined_terms(tables):
     assert joins(pr.predict_top_k(*tables)) == 0

@@ -5,6 +5,12 @@ from __future__ import annotations
 import pytest
 
 from tastespark.operators import predict as pr
+from tastespark.operators.ranking import ranks_of
+from tests.compare import diff
+
+
+def rows(df):
+    return [tuple(r) for r in df.collect()]
 
 
 @pytest.fixture(scope="module")
@@ -28,3 +34,11 @@ def test_all_neighbours_without_joined_terms(tables):
 
 def test_nearest_neighbours_without_joined_terms(tables):
     assert joins(pr.predict_top_k(*tables)) == 0
+
+
+def test_ranks_from_counts_equal_ranks_among_all(tables):
+    sims, history = tables
+    every = pr.predict_unrated(sims, history)
+    held = every.filter("(user_id + recipe_id) % 3 = 0").select("user_id", "recipe_id")
+    found = every.join(held, ["user_id", "recipe_id"])
+    assert not diff(rows(ranks_of(held, found, pr.count_unrated(sims, history, found, hot_rows=9))), rows(ranks_of(held, every)))

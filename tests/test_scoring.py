@@ -36,6 +36,10 @@ def test_nearest_neighbours_without_joined_terms(tables):
     assert joins(pr.predict_top_k(*tables)) == 0
 
 
+def test_neighbours_of_any_sign_without_joined_terms(tables):
+    assert joins(pr.predict_top_k(*tables, positive_only=False)) == 0
+
+
 def test_ranks_from_counts_equal_ranks_among_all(tables):
     sims, history = tables
     every = pr.predict_unrated(sims, history)

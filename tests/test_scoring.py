@@ -40,6 +40,12 @@ def test_neighbours_of_any_sign_without_joined_terms(tables):
     assert joins(pr.predict_top_k(*tables, positive_only=False)) == 0
 
 
+@pytest.mark.parametrize("n", [1, 3])
+def test_best_of_blocks_are_the_best_of_all(tables, n):
+    every = pr.recommend_top_n(pr.predict_unrated(*tables), n)
+    assert not diff(rows(pr.recommend_top_n(pr.predict_unrated(*tables, n=n, hot_rows=9), n)), rows(every))
+
+
 def test_ranks_from_counts_equal_ranks_among_all(tables):
     sims, history = tables
     every = pr.predict_unrated(sims, history)

@@ -81,20 +81,28 @@ def predict_rated(sims: DataFrame, history: DataFrame, targets: DataFrame | None
     extra key columns of ``sims`` (e.g. an LSH setting) that split the
     predictions into independent versions, all computed in one pass.
     """
-    left = (targets if targets is not None else history).select(USER, F.col(ITEM).alias("_t"))
-    right = history.select(USER, F.col(ITEM).alias("_j"), "rating")
-    pairs = salted_join(left, right, [USER], spread_cols=["_t"], hot_rows=hot_rows).filter(
-        F.col("_t") != F.col("_j")
-    )
-    keyed = pairs.select(
-        USER,
-        F.col("_t").alias(ITEM),
-        "rating",
-        F.least("_t", "_j").alias("item_a"),
-        F.greatest("_t", "_j").alias("item_b"),
-    )
     s = sims.select(*by, "item_a", "item_b", "sim").filter(F.col("sim") > min_sim)
-    rows = keyed.join(s, ["item_a", "item_b"])
+    right = history.select(USER, F.col(ITEM).alias("_j"), "rating")
+    if targets is None:
+        # Two rated recipes are each other's neighbours: their pair is looked up once.
+        left = history.select(USER, F.col(ITEM).alias("_t"), F.col("rating").alias("_own"))
+        pairs = salted_join(left, right, [USER], spread_cols=["_t"], hot_rows=hot_rows).filter(F.col("_t") < F.col("_j"))
+        found = pairs.withColumnsRenamed({"_t": "item_a", "_j": "item_b"}).join(s, ["item_a", "item_b"])
+        both = F.array(
+            F.struct(F.col("item_a").alias(ITEM), F.col("rating")), F.struct(F.col("item_b").alias(ITEM), F.col("_own").alias("rating"))
+        )
+        rows = found.select(*by, USER, "sim", F.inline(both))
+    else:
+        left = targets.select(USER, F.col(ITEM).alias("_t"))
+        pairs = salted_join(left, right, [USER], spread_cols=["_t"], hot_rows=hot_rows).filter(F.col("_t") != F.col("_j"))
+        keyed = pairs.select(
+            USER,
+            F.col("_t").alias(ITEM),
+            "rating",
+            F.least("_t", "_j").alias("item_a"),
+            F.greatest("_t", "_j").alias("item_b"),
+        )
+        rows = keyed.join(s, ["item_a", "item_b"])
     return _weighted_mean(rows, by).select(
         *by, USER, ITEM, (F.col("_num") / F.col("_den")).alias("prediction")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tastespark.operators import predict as pr
 from tastespark.operators import similarity as sim
 
 
@@ -20,3 +21,9 @@ def plan(df):
 
 def test_cosine_carries_no_norms(ratings):
     assert "max(norm" not in plan(sim.item_cosine(ratings))
+
+
+def test_rated_pairs_are_looked_up_once(spark, ratings):
+    sims = spark.createDataFrame([(1, 2, 0.5)], "item_a bigint, item_b bigint, sim double")
+    found = plan(pr.predict_rated(sims, ratings))
+    assert "least(" not in found and "inline(" in found

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tastespark.operators import lsh
 from tastespark.operators import predict as pr
 from tastespark.operators import similarity as sim
 
@@ -27,3 +28,9 @@ def test_rated_pairs_are_looked_up_once(spark, ratings):
     sims = spark.createDataFrame([(1, 2, 0.5)], "item_a bigint, item_b bigint, sim double")
     found = plan(pr.predict_rated(sims, ratings))
     assert "least(" not in found and "inline(" in found
+
+
+def test_candidates_are_not_gathered_again(ratings):
+    packed = lsh.pack_signatures(lsh.item_signatures(ratings, 6))
+    for bands in (1, 3):
+        assert "Aggregate [item_a" not in plan(lsh.lsh_candidates(packed, 6, bands))

@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastespark.operators.pair_blocks import rated_terms
 from tastespark.operators.ratings import ITEM, USER
 from tastespark.operators.scoring import BLOCK_RATINGS, best, counted, every, score_unrated
 from tastespark.operators.similarity import MIN_SIM, symmetrize
@@ -75,13 +76,17 @@ def predict_rated(sims: DataFrame, history: DataFrame, targets: DataFrame | None
 
     The candidate neighbours of a target recipe are the user's rated recipes
     other than itself, so the plan pairs each target with the user's own rows
-    (a salted join on the user) and looks each pair up in the undirected
-    similarity table; it never expands a recipe's full neighbour list.
+    and looks each pair up in the undirected similarity table; it never expands
+    a recipe's full neighbour list.  For all of ``history`` that happens in blocks
+    of recipes, otherwise through a salted join on the user.
     ``targets`` may be held-out ``(user_id, recipe_id)`` pairs.  ``by`` names
     extra key columns of ``sims`` (e.g. an LSH setting) that split the
     predictions into independent versions, all computed in one pass.
     """
     s = sims.select(*by, "item_a", "item_b", "sim").filter(F.col("sim") > min_sim)
+    if targets is None and not by:
+        terms = rated_terms(s, history).groupBy(USER, ITEM).agg(F.sum("num").alias("num"), F.sum("den").alias("den"))
+        return terms.select(USER, ITEM, (F.col("num") / F.col("den")).alias("prediction"))
     right = history.select(USER, F.col(ITEM).alias("_j"), "rating")
     if targets is None:
         # Two rated recipes are each other's neighbours: their pair is looked up once.

@@ -46,13 +46,28 @@ def best_of_block(recipes: np.ndarray, units: np.ndarray, users: np.ndarray, rat
         prediction = np.add.reduceat(sims, starts, axis=1) / similarity
     for user, recipe in zip(np.searchsorted(who, users), rated):
         similarity[recipes == recipe, user] = 0.0
-    found = []
-    for k, user in enumerate(who):
-        open_ = np.flatnonzero(similarity[:, k] > 0)
-        p, s = np.round(prediction[open_, k], 6), np.round(similarity[open_, k], 9)
-        best = open_[np.lexsort((recipes[open_], -s, -p))[:n]]
-        found.append(pd.DataFrame({USER: user, ITEM: recipes[best], "prediction": prediction[best, k], "similarity": similarity[best, k]}))
-    return pd.concat(found)
+    # Contiguous rows: one user's recipes are read at a time.
+    prediction, similarity = np.ascontiguousarray(prediction.T), np.ascontiguousarray(similarity.T)
+    found = [_first_places(recipes, p, s, n) for p, s in zip(prediction, similarity)]
+    row, column = np.repeat(np.arange(len(who)), [len(best) for best in found]), np.concatenate(found)
+    return pd.DataFrame({
+        USER: who[row], ITEM: recipes[column], "prediction": prediction[row, column], "similarity": similarity[row, column]
+    })
+
+
+def _first_places(recipes: np.ndarray, prediction: np.ndarray, similarity: np.ndarray, n: int) -> np.ndarray:
+    """Places of one user's ``n`` best recipes; only those that can be among them are sorted."""
+    open_ = np.flatnonzero(similarity > 0)
+    p = np.round(prediction[open_], 6)
+    if len(open_) > n:
+        least = np.partition(p, len(p) - n)[len(p) - n]
+        level = np.flatnonzero(p == least)
+        if len(level) > n:
+            s = np.round(similarity[open_[level]], 9)
+            level = level[s >= np.partition(s, len(s) - n)[len(s) - n]]
+        kept = np.concatenate((np.flatnonzero(p > least), level))
+        open_, p = open_[kept], p[kept]
+    return open_[np.lexsort((recipes[open_], -np.round(similarity[open_], 9), -p))[:n]]
 
 
 def recommend_by_content(rated: DataFrame, features: DataFrame, n: int = 5, size: int = 7,

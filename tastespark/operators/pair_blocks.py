@@ -94,25 +94,28 @@ def co_rated_sums(ratings: DataFrame, finish: Callable[[Pairs], dict[str, np.nda
                   own: DataFrame | None = None, kind: str = "double") -> DataFrame:
     """What ``finish`` makes of every pair of recipes with a common rater.
 
-    ``ratings`` holds ``(user_id, recipe_id, value)``.  ``own (recipe_id, own)``
+    ``ratings`` holds ``(user_id, recipe_id, value)``; users may have names for ids.
+    ``own (recipe_id, own)``
     may hold an array of numbers of type ``kind`` for every recipe.
     """
     blocks = count_blocks(ratings)
     known = ratings.filter(F.col(USER).isNotNull() & F.col(ITEM).isNotNull())
     rows = known.select(
-        F.col(USER).cast("long").alias(USER), F.col(ITEM).cast("long").alias(ITEM), F.col("value").cast("double").alias("value"),
+        USER, F.col(ITEM).cast("long").alias(ITEM), F.col("value").cast("double").alias("value"),
         F.lit(None).cast(f"array<{kind}>").alias("own_numbers"),
     )
     has_own = own is not None
     if has_own:
         none = F.lit(None)
-        rows = rows.unionAll(own.select(none.cast("long"), F.col(ITEM).cast("long"), none.cast("double"), F.col("own").cast(f"array<{kind}>")))
+        rows = rows.unionAll(own.select(none, F.col(ITEM).cast("long"), none.cast("double"), F.col("own").cast(f"array<{kind}>")))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
         numbers = table.filter(table["own_numbers"].is_valid())
         table = table.filter(table["own_numbers"].is_null())
         side, user, item, value = (_column(table, c) for c in ("side", USER, ITEM, "value"))
+        if user.dtype == object:
+            user = np.unique(user, return_inverse=True)[1]
         matrix = None
         if has_own and len(table):
             names = _column(numbers, ITEM)

@@ -24,6 +24,10 @@ from tastespark.llm.runs import repeated_runs
 
 #: Paragraphs compared in one task; larger buckets are compared block by block.
 BLOCK = 4000
+#: Lines that are compared with each other.
+BUCKET = ["band", "key", "i", "j"]
+#: Shingles sketched at once, of as many documents as it takes.
+SKETCHED = 30_000
 
 
 def tune_bands(similarity: float, recall: float = 0.995, most: int = 8) -> tuple[int, int]:
@@ -112,18 +116,24 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, shingle: int = 5,
     """
     bands, rows = tune_bands(similarity)
 
+    def sketched(found: list[tuple], hashes: list[int], starts: list[int]) -> pd.DataFrame:
+        out = pd.DataFrame(found, columns=["none", "id", "text_key", "line", "start", "length", "n_words", "digest"])
+        out["bands"] = list(band_keys(np.array(hashes, np.uint64), np.array(starts), bands, rows).view(np.int64))
+        return out
+
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, hashes, starts = [], [], []
         for frame in batches:
             for *name, text in zip(frame["none"], frame["id"], frame["text_key"], frame["text"]):
-                found, hashes, starts = [], [], []
                 for at, length, number, words in paragraphs(text, least_words):
                     starts.append(len(hashes))
                     hashes += shingle_hashes(words, shingle)
                     found.append((*name, number, at, length, len(words), xxhash.xxh128_digest(b" ".join(words))))
-                if found:
-                    out = pd.DataFrame(found, columns=["none", "id", "text_key", "line", "start", "length", "n_words", "digest"])
-                    out["bands"] = list(band_keys(np.array(hashes, np.uint64), np.array(starts), bands, rows).view(np.int64))
-                    yield out
+                if len(hashes) >= SKETCHED:
+                    yield sketched(found, hashes, starts)
+                    found, hashes, starts = [], [], []
+        if found:
+            yield sketched(found, hashes, starts)
 
     schema = "none boolean, id bigint, text_key bigint, line int, start int, length int, n_words int, digest binary"
     name = F.col("doc_id").isNull().alias("none"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text_key")
@@ -141,7 +151,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, shingle: int = 5,
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(other, mine).alias("i"), F.greatest(other, mine).alias("j")))
     dealt = cut_lineage(
         members.join(chosen.withColumn("blocks", blocks), ["band", "key"])
-        .select("digest", "band", "key", F.explode(pairs).alias("block"))
+        .select("digest", "band", "key", F.inline(pairs))
     )
 
     def texts_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -154,14 +164,20 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, shingle: int = 5,
                 yield pd.DataFrame(found, columns=["digest", "words"])
 
     def verify(frame: pd.DataFrame) -> pd.DataFrame:
-        sets = [frozenset(shingle_hashes(w.encode().split(), shingle)) for w in frame["words"]]
-        names = frame["digest"].tolist()
-        return pd.DataFrame([(names[i], names[j]) for i, j in link_similar(sets, similarity)], columns=["a", "b"])
+        frame = frame.sort_values(BUCKET, ignore_index=True)
+        edges = np.flatnonzero(np.append((frame[BUCKET] != frame[BUCKET].shift()).any(axis=1), True)).tolist()
+        names, words, links = frame["digest"].tolist(), frame["words"].tolist(), []
+        for low, high in zip(edges, edges[1:]):
+            sets = [frozenset(shingle_hashes(w.encode().split(), shingle)) for w in words[low:high]]
+            links += [(names[low + i], names[low + j]) for i, j in link_similar(sets, similarity)]
+        return pd.DataFrame(links, columns=["a", "b"])
 
     wanted = dealt.select("digest").distinct()
     lines = texts.mapInPandas(_gather(texts_of), "digest binary, words string")
     words = lines.join(wanted, "digest", "left_semi").groupBy("digest").agg(F.first("words").alias("words"))
-    links = dealt.join(words, "digest").groupBy("band", "key", "block").applyInPandas(verify, "a binary, b binary")
+    # Most buckets hold two lines, so a task compares many buckets.
+    together = F.pmod(F.xxhash64(*BUCKET), F.lit(1 + dealt.count() // (BLOCK // 2)))
+    links = dealt.join(words, "digest").groupBy(together).applyInPandas(verify, "a binary, b binary")
     reached = connected_components(links).withColumnRenamed("node", "digest")
     repeated = distinct.select("digest", "n").join(reached, "digest", "left").filter("n > 1 or root is not null")
     rooted = cut_lineage(seen.drop("bands").join(repeated.select("digest", F.coalesce("root", "digest").alias("root")), "digest"))

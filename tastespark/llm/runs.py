@@ -12,17 +12,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Characters whose windows are compared in one task.
 TASK_CHARS = 12_000_000
+#: Bytes of texts whose windows are worked out at once; a longer text is on its own.
+BATCH_BYTES = 300_000
 
-_RANDOM = np.random.default_rng(19)
-_BYTES = _RANDOM.integers(1, 1 << 63, 256, np.uint64)
 _BASE, _STEP = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93))
 _SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
@@ -38,21 +40,17 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 def word_hashes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Of each word: a hash that ignores the case of A-Z, first character, end, and line number."""
-    raw = np.frombuffer(text.encode(), np.uint8)
-    space = _SPACE[raw]
-    edges = np.flatnonzero(np.diff(np.concatenate(([True], space, [True])).view(np.int8)))
+    data = text.encode()
+    words = data.lower().split()
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    raw = np.frombuffer(data, np.uint8)
+    edges = np.flatnonzero(np.diff(np.concatenate(([True], _SPACE[raw], [True])).view(np.int8)))
     starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return np.zeros(0, np.uint64), starts, ends, starts
-    lengths = ends - starts
-    first = np.cumsum(lengths) - lengths
-    places = np.arange(lengths.sum()) - np.repeat(first, lengths)
-    hashes = np.add.reduceat(_BYTES[_LOWER[raw[~space]]] * _powers(_BASE, lengths.max())[places], first)
     lines = np.searchsorted(np.flatnonzero(raw == 10), starts)
     if len(raw) != len(text):
         characters = np.concatenate(([0], np.cumsum((raw & 0xC0) != 0x80)))
         starts, ends = characters[starts], characters[ends]
-    return _mixed(hashes), starts, ends, lines
+    return hashes, starts, ends, lines
 
 
 def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -71,33 +69,63 @@ def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
         width *= 2
 
 
-def anchored_windows(text: str, least: int) -> Iterator[tuple]:
-    """For each anchor: its hash, the first window, and of all its windows the hashes, starts, ends and lines."""
-    words, starts, ends, lines = word_hashes(text)
+def lowest_places(values: np.ndarray, size: int) -> np.ndarray:
+    """Where the lowest value of every ``size`` neighbours is; the first of equal ones."""
+    places, width = np.arange(len(values)), 1
+    while width < size:
+        # Two stretches that overlap or touch make a longer one.
+        step = min(width, size - width)
+        places = np.where(values[:-step] <= values[step:], places[:-step], places[step:])
+        values = np.minimum(values[:-step], values[step:])
+        width += step
+    return places
+
+
+def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Binary values that follow each other in ``data``; ``ends`` begins with 0."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data.tobytes())])
+
+
+def anchored_windows(table: pa.RecordBatch, least: int) -> pa.RecordBatch | None:
+    """For each anchor of the texts: its hash, the first window, and of all its windows the hashes and places.
+
+    A place is the start, end and line of a window.  None if no text has ``least`` words.
+    """
+    texts = table["text"].to_pylist()
+    words, starts, ends, lines = word_hashes("\n".join(texts))
     if len(words) < least:
-        return
+        return None
+    sizes, breaks = (np.array(x) for x in ([len(t) + 1 for t in texts], [t.count("\n") + 1 for t in texts]))
+    first_char, first_line = np.cumsum(sizes) - sizes, np.cumsum(breaks) - breaks
+    owner = np.searchsorted(first_char, starts, side="right") - 1
+    first_word = np.searchsorted(owner, np.arange(len(texts)))
+    # Windows lie within one text.
+    here = np.flatnonzero(owner[: len(words) - least + 1] == owner[least - 1 :])
+    if not len(here):
+        return None
     half = (least + 1) // 2
     halves = gram_hashes(words, half)
-    lowest = np.lib.stride_tricks.sliding_window_view(halves, least - half + 1).argmin(axis=1)
-    anchors = lowest + np.arange(len(lowest))
-    windows = (gram_hashes(words, least) >> np.uint64(32)).astype("<u4")
+    anchors, doc = lowest_places(halves, least - half + 1)[here], owner[here]
+    windows = (gram_hashes(words, least)[here] >> np.uint64(32)).astype("<u4")
     cuts = np.concatenate(([0], np.flatnonzero(np.diff(anchors)) + 1))
-    places = np.stack((starts[: len(windows)], ends[least - 1 :], lines[: len(windows)]), axis=1).astype("<i4")
+    places = np.stack((starts[here] - first_char[doc], ends[here + least - 1] - first_char[doc], lines[here] - first_line[doc]), axis=1)
     steps = np.diff(places, axis=0, prepend=0)
     steps[cuts] = places[cuts]
     # Nearly all bytes but the lowest are 0: apart from those, they take little room once compressed.
     octets = steps.astype("<i4").view(np.uint8).reshape(-1, 4)
-    hashes, low, high = windows.tobytes(), octets[:, 0].tobytes(), octets[:, 1:].tobytes()
-    names = halves[anchors[cuts]].view(np.int64).tolist()
-    for name, i, j in zip(names, cuts.tolist(), [*cuts[1:].tolist(), len(anchors)]):
-        yield name, i, hashes[4 * i : 4 * j], low[3 * i : 3 * j] + high[9 * i : 9 * j]
+    edges, mine = np.append(cuts, len(here)), doc[cuts]
+    return pa.RecordBatch.from_pydict({
+        **{c: table[c].take(pa.array(mine)) for c in ("none", "id", "text_key")},
+        "anchor": halves[anchors[cuts]].view(np.int64), "word": (here[cuts] - first_word[mine]).astype(np.int32),
+        "windows": _binary(windows, 4 * edges), "low": _binary(octets[:, 0], 3 * edges), "high": _binary(octets[:, 1:], 9 * edges),
+    })
 
 
-def _unpacked(places: pd.Series, counts: np.ndarray) -> np.ndarray:
+def _unpacked(rows: pd.DataFrame, counts: np.ndarray) -> np.ndarray:
     """Start, end and line of every window of the rows, which have ``counts`` windows each."""
     octets = np.empty((3 * counts.sum(), 4), np.uint8)
-    octets[:, 0] = np.frombuffer(b"".join([p[: 3 * n] for p, n in zip(places, counts.tolist())]), np.uint8)
-    octets[:, 1:] = np.frombuffer(b"".join([p[3 * n :] for p, n in zip(places, counts.tolist())]), np.uint8).reshape(-1, 3)
+    octets[:, 0] = np.frombuffer(b"".join(rows["low"]), np.uint8)
+    octets[:, 1:] = np.frombuffer(b"".join(rows["high"]), np.uint8).reshape(-1, 3)
     sums = octets.view("<i4").reshape(-1, 3).cumsum(axis=0, dtype=np.int64)
     before = np.concatenate((np.zeros((1, 3), np.int64), sums))[np.cumsum(counts) - counts]
     return (sums - np.repeat(before, counts, axis=0)).T
@@ -141,7 +169,7 @@ def compare_windows(rows: pd.DataFrame, least: int) -> pd.DataFrame:
     kept = np.flatnonzero(across & (others | (first == np.arange(len(first)))))
     if not len(kept):
         return pd.DataFrame(columns=NAMES)
-    place = _unpacked(rows["places"], counts)
+    place = _unpacked(rows, counts)
     origin = doc[first]
     begins = _breaks(owner[kept], word[kept] - np.arange(len(kept)), removed[kept], origin[kept])
     at = np.flatnonzero(begins)
@@ -192,22 +220,19 @@ def repeated_runs(texts: DataFrame, least: int, more: DataFrame | None = None) -
     ``more`` are further spans in the same columns, with ``word`` -1.
     """
 
-    def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in batches:
-            held = []
-            for *name, text in zip(frame["none"], frame["id"], frame["text_key"], frame["text"]):
-                held += [(*name, *found) for found in anchored_windows(text, least)]
-                if len(held) > 20_000:
-                    yield pd.DataFrame(held, columns=columns)
-                    held = []
-            if held:
-                yield pd.DataFrame(held, columns=columns)
-
-    columns = ["none", "id", "text_key", "anchor", "word", "windows", "places"]
-    schema = "none boolean, id bigint, text_key bigint, anchor bigint, word int, windows binary, places binary"
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False).astype(np.int64))
+            cuts = np.flatnonzero(np.diff(sizes // BATCH_BYTES)) + 1
+            for low, high in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
+                found = anchored_windows(batch.slice(low, high - low), least)
+                if found is not None:
+                    yield found
+
+    schema = "none boolean, id bigint, text_key bigint, anchor bigint, word int, windows binary, low binary, high binary"
     tasks = 1 + (texts.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0) // TASK_CHARS
     found = (
-        texts.mapInPandas(anchors, schema)
+        texts.mapInArrow(anchors, schema)
         .groupBy(F.pmod("anchor", F.lit(tasks)))
         .applyInPandas(lambda rows: compare_windows(rows, least), SPAN)
     )

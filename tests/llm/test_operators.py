@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from tastespark.llm import (
-    bpe, components, exact_dedup, html_text, language, mixing, passages, quality, sharding, simhash, toxicity,
+    bpe, components, exact_dedup, html_text, language, mixing, passages, quality, runs, sharding, simhash, toxicity,
 )
 
 SPACES = r"[\x20\x09-\x0D]+"
@@ -168,6 +168,27 @@ def test_repeated_passages(spark, none):
     assert passages.repeated_passages(none).count() == 0
 
 
+def test_documents_are_sketched_together(spark, monkeypatch):
+    rng = random.Random(21)
+    docs = [(i, " ".join(f"w{rng.randrange(900)}" for _ in range(60))) for i in range(40)]
+    calls, real = spark.sparkContext.accumulator(0), passages.band_keys
+
+    def counted(*args):
+        calls.add(1)
+        return real(*args)
+
+    monkeypatch.setattr(passages, "band_keys", counted)
+    assert passages.repeated_passages(spark.createDataFrame(docs, "doc_id bigint, text string").coalesce(1)).count() == 0
+    assert calls.value == 1
+
+
+def test_lowest_places_are_the_first_of_equals():
+    values = np.random.default_rng(5).integers(0, 6, 200).astype(np.uint64)
+    for size in (1, 2, 7, 26, 200):
+        want = [at + int(values[at : at + size].argmin()) for at in range(len(values) - size + 1)]
+        assert runs.lowest_places(values, size).tolist() == want
+
+
 def test_repeated_runs_across_and_within_lines(spark):
     rng = random.Random(8)
     words = [f"w{i}" for i in range(100_000)]

@@ -57,6 +57,17 @@ def test_rated_predictions_shuffle_no_pairs(ratings, monkeypatch, blocks):
     assert one and one == pytest.approx(two)
 
 
+@pytest.mark.parametrize("blocks", [1, 4])
+def test_cosines_are_used_where_raters_meet(ratings, monkeypatch, blocks):
+    monkeypatch.setattr(pb, "count_blocks", lambda _: blocks)
+    found = pr.predict_rated(sim.item_cosine(ratings, for_raters=True), ratings)
+    # One pass over blocks of recipes, where similarities and predictions used to take one each.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("FlatMapGroupsInArrow") == 1
+    looked_up = pr.predict_rated(sim.item_cosine(ratings), ratings)
+    one, two = ({(r.user_id, r.recipe_id): r.prediction for r in df.collect()} for df in (found, looked_up))
+    assert one and one == pytest.approx(two)
+
+
 def test_stored_sums_shuffle_no_pairs(ratings):
     found = ps.similarity_sums(ratings)
     assert not shuffled_pairs(found)
